@@ -63,11 +63,16 @@ class ReviewStore:
         return self.row_count("users")
 
     def model(self, **params) -> FactorModel:
-        """The rating model trained on all clean reviews, saved under the root."""
+        """The rating model trained on all clean reviews with ``params``, saved under the root.
+
+        The first model goes to ``root/model``; a model with other parameters
+        goes next to it as ``root/model-2``, ``root/model-3`` and so on.
+        """
         key = "model:" + repr(sorted(params.items()))
         if key not in self._tables:
             fitted = train_als(self.reviews.select("user_id", "game_id", "rating"), **params)
-            path = join_path(self.root, "model" if not params else f"model-{len(self._tables)}")
+            models = sum(1 for k in self._tables if k.startswith("model:"))
+            path = join_path(self.root, "model" if models == 0 else f"model-{models + 1}")
             fitted.save(path, overwrite=self.overwrite)
             self._tables[key] = FactorModel.load(self.reviews.sparkSession, path)
         return self._tables[key]
