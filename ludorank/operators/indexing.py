@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludorank.session import checkpoint_root
+
 _POSITION_BITS = 33
 
 
@@ -38,6 +40,7 @@ def frequency_index(df: DataFrame, key: str, index_col: str, count_col: str = "k
 
 def dense_rank_by(df: DataFrame, order: list, index_col: str) -> DataFrame:
     """Append a gap-free 0-based ``index_col`` following ``order`` (must be a total order)."""
+    checkpoint_root(df.sparkSession)
     ordered = (df.repartitionByRange(*order)
                .sortWithinPartitions(*order)
                .checkpoint(eager=True))

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludorank.session import checkpoint_root
+
 RELATIVE_SD = 0.01
 QUANTILE_ACCURACY = 10_000
 
@@ -76,6 +78,7 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 199, min_share: float = 0.01
         extra = pd.DataFrame({key: [None, None], "kind": ["cut", "rows"], "n": [cut_total, rows]})
         yield pd.concat([out, extra], ignore_index=True)
 
+    checkpoint_root(df.sparkSession)
     partial = df.select(key).mapInPandas(summarise, schema)
     merged = (partial.groupBy(key, "kind").agg(F.sum("n").alias("n"))).checkpoint(eager=True)
     totals = merged.where(F.col("kind") != "count").groupBy("kind").agg(F.sum("n")).collect()

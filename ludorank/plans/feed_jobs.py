@@ -16,6 +16,7 @@ from ludorank.session import join_path, scratch_path
 from ludorank.sources.feed import parse_rating_lines
 from ludorank.sources.tables import read_table, table_path
 from ludorank.streaming import feed as fs
+from ludorank.streaming.incremental import IncrementalFactors, start_incremental_updates
 
 DELAY_BANDS = [("under_1m", None, 60), ("1m_to_1h", 60, 3600), ("1h_to_1d", 3600, 86400),
                ("over_1d", 86400, None)]
@@ -148,3 +149,12 @@ def train_on_feed_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_als(triples, num_blocks=4)
     model.save(scratch_path(spark, "feed-model"))
     return model.factor_rows()
+
+
+def stream_incremental_model_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into incrementally updated factors; return the current vectors."""
+    root = scratch_path(spark, "incremental")
+    factors = IncrementalFactors(join_path(root, "model"))
+    deliveries = fs.read_feed_stream(spark, _feed_path(data_dir))
+    fs.run_to_end([start_incremental_updates(deliveries, factors, join_path(root, "checkpoint"))])
+    return factors.model(spark).factor_rows()

@@ -15,7 +15,7 @@ from ludorank.operators.evaluation import (evaluate_holdout, holdout_frame,
                                            holdout_rmse_by_activity, split_ratings, tune_model)
 from ludorank.operators.evaluation import cross_validate as cross_validate_grid
 from ludorank.operators.factors import FactorModel
-from ludorank.operators.recommend import recommend_eligible_for_all_users
+from ludorank.operators.recommend import recommend_eligible_for_all_users, recommend_for_user
 from ludorank.operators.training import convergence_trace
 from ludorank.plans.store import build_store, open_store
 from ludorank.session import scratch_path
@@ -105,3 +105,15 @@ def refit_with_tuned_params_job(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.select("table_name", "row_count",
                          F.lit(tuned.rank).alias("rank"), F.lit(tuned.reg_param).alias("reg_param"),
                          F.lit(root).alias("store_root"))
+
+
+def recommend_top_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer 0's top 20 eligible games under the model trained on all clean reviews.
+
+    The whole served path: clean and index the raw rows, build the catalog,
+    train, then rank the eligible games for one reviewer.
+    """
+    store = open_store(spark, data_dir)
+    label = store.users.where(F.col("user_id") == 0).select("user_name").first()
+    return recommend_for_user(store.model(num_blocks=NUM_BLOCKS), store.items, store.reviews,
+                              0, label["user_name"] if label else None)

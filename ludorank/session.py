@@ -27,18 +27,21 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Read from the session (``spark.checkpoint.dir``). Where none is set, a
+    folder under the session's warehouse location is used and registered as
+    the checkpoint folder; on a cluster the warehouse lives on shared storage.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage; "
-            "jobs write intermediate tables there")
+        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf_dir:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            conf_dir = join_path(warehouse, "ludorank-checkpoints")
+        sc.setCheckpointDir(conf_dir)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
