@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def _round_exact(values: pd.Series, digits: int) -> pd.Series:
@@ -18,7 +19,7 @@ def _round_exact(values: pd.Series, digits: int) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _round_2dp(values: pd.Series) -> pd.Series:
     return _round_exact(values, 2)
 

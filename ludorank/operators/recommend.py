@@ -24,7 +24,10 @@ from ludorank.operators.topk import rank_for_queries, rank_over_partitions
 DEFAULT_TOP_N = 20
 UNRATED = -1.0
 CATALOG_COLUMNS = ["game_id", "game_name", "review_count", "avg_rating"]
-RANK_ORDER = [F.desc("prediction"), F.asc("rating"), F.asc("game_id")]
+
+
+def _rank_order() -> list:
+    return [F.desc("prediction"), F.asc("rating"), F.asc("game_id")]
 
 
 def user_history(reviews: DataFrame, user_id: int) -> DataFrame:
@@ -78,8 +81,8 @@ def recommend_for_user(model: FactorModel, catalog: DataFrame, reviews: DataFram
     if exclude_rated:
         cands = cands.where(F.col("rating") == F.lit(UNRATED))
     scored = model.transform(cands, cold_start="drop")
-    top = scored.orderBy(*RANK_ORDER).limit(max(int(n), 0))
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("int"))
+    top = scored.orderBy(*_rank_order()).limit(max(int(n), 0))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
     return ranked.select("rank", *CATALOG_COLUMNS, "user_id", "user_name", "rating", "prediction")
 
 
