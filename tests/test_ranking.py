@@ -138,3 +138,14 @@ def test_cards_round_exact_value_half_away(spark):
     got = [(r["avg_rating_2dp"], r["prediction_2dp"]) for r in rec.recommendation_cards(df).orderBy("rank").collect()]
     # 2.675 is stored just below the half; 0.125 and 7.375 are exact halves.
     assert got == [(2.67, 0.13), (7.38, -0.13)]
+
+
+def test_pruned_search_keeps_exact_scores(spark):
+    from ludorank.operators.approx_search import approx_recommend_for_all_users
+    users, _ = _factors(spark, range(500), 4, 8, levels=7)
+    items, _ = _factors(spark, range(1000, 1400), 4, 9, levels=7)
+    model = FactorModel(users, items, 4)
+    exact = rec.recommend_for_all_users(model, 10).collect()
+    approx = approx_recommend_for_all_users(model, 10).collect()
+    key = sorted((r["user_id"], r["rank"], r["prediction"]) for r in exact)
+    assert sorted((r["user_id"], r["rank"], r["prediction"]) for r in approx) == key
