@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludorank.functions.formatting import json_record
 from ludorank.operators import catalog, cleaning, directory, profiling
 from ludorank.operators.evaluation import holdout_coverage, split_ratings
 from ludorank.operators.recommend import unrated_candidates, user_candidates, user_history
-from ludorank.plans.prepare import index_game_names, prepare_reviews
-from ludorank.plans.store import ReviewStore, open_store
+from ludorank.plans.prepare import index_game_names
+from ludorank.plans.store import ReviewStore, new_store, open_store
 from ludorank.session import scratch_path
 from ludorank.sources.reviews import (CLEAN_REVIEW_DDL, read_csv_typed, read_review_rows,
                                       read_reviews_typed, write_csv)
@@ -225,9 +226,12 @@ def _user_label(store: ReviewStore, user_id: int) -> str | None:
 
 # ---------------------------------------------------------------- cleaning
 def prepare_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, index and write the reviews to a fresh folder; return the stored rows."""
-    prepared = prepare_reviews(_raw(spark, data_dir), scratch_path(spark, "reviews"))
-    return prepared.reviews
+    """Clean, index and write the reviews to a fresh store; return the stored rows.
+
+    The write fails if the folder exists, is read back and count-checked;
+    later jobs of the application derive their tables from this store.
+    """
+    return new_store(spark, data_dir).reviews
 
 
 def cleaning_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,8 +309,8 @@ def index_game_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer row as one typed JSON object; null fields left out."""
     users = _store(spark, data_dir).users
-    return users.select("user_id", F.to_json(F.struct(
-        "user_id", "user_name", "review_count", "avg_rating")).alias("json"))
+    return users.select("user_id", json_record("user_id", "user_name", "review_count",
+                                               "avg_rating").alias("json"))
 
 
 # ---------------------------------------------------------------- profiling

@@ -95,11 +95,19 @@ def open_store(spark: SparkSession, data_dir: str) -> ReviewStore:
     """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _OPEN:
-        raw = read_review_rows(spark, table_path(data_dir, "review_rows"))
-        _OPEN[key] = build_review_store(raw, scratch_path(spark, "store"))
+        _OPEN[key] = new_store(spark, data_dir)
     return _OPEN[key]
 
 
+def new_store(spark: SparkSession, data_dir: str) -> ReviewStore:
+    """Clean ``data_dir``'s review_rows into a fresh store; later queries of the
+    application reuse it unless one was already open for that folder."""
+    raw = read_review_rows(spark, table_path(data_dir, "review_rows"))
+    store = build_review_store(raw, scratch_path(spark, "store"))
+    _OPEN.setdefault((spark.sparkContext.applicationId, data_dir), store)
+    return store
+
+
 def build_store(raw: DataFrame, root: str, overwrite: bool = False, **model_params) -> DataFrame:
     """One job: reviews, items, users and model under ``root``, with stored row counts.
 
