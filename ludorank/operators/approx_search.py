@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorank.operators.factors import FactorModel
+from ludorank.operators.recommend import recommend_for_all_users
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT
 from ludorank.operators.topk import _as_matrix, _keep_best
 
@@ -54,7 +55,8 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
     spark = model.user_factors.sparkSession
     n_items = model.item_count()
     if n_items > BROADCAST_ROW_LIMIT:
-        raise ValueError("game vectors exceed the broadcast limit")
+        # Too many games to hold on every executor: rank exactly, in chunks.
+        return recommend_for_all_users(model, k)
     items, centres = _clusters(model.item_factors, n_items, seed)
     n_clusters = len(centres)
     pdf = items.toPandas().sort_values("id")

@@ -37,13 +37,20 @@ def train_als(triples: DataFrame, rank: int = DEFAULT_RANK, reg_param: float = D
               num_blocks: int | None = None, checkpoint_interval: int = 10,
               user_col: str = "user_id", item_col: str = "game_id",
               rating_col: str = "rating") -> FactorModel:
-    """Fit explicit ALS on (user, item, rating) rows, repeats kept, and wrap its factors."""
+    """Fit explicit ALS on (user, item, rating) rows, repeats kept, and wrap its factors.
+
+    ``num_blocks`` sets how many blocks each factor side is cut into, hence
+    the parallelism of every half-step; by default it follows the cluster's
+    default parallelism. Factors depend on the block layout, so fix it when
+    fits must be reproducible across clusters.
+    """
+    if not num_blocks:
+        num_blocks = max(1, triples.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, regParam=reg_param, maxIter=max_iter, seed=seed,
               userCol=user_col, itemCol=item_col, ratingCol=rating_col,
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
               checkpointInterval=checkpoint_interval)
-    if num_blocks:
-        als = als.setNumBlocks(num_blocks)
+    als = als.setNumBlocks(num_blocks)
     model = als.fit(triples.select(user_col, item_col, F.col(rating_col).cast("float")))
     return FactorModel.from_als(model, user_col, item_col)
 

@@ -146,7 +146,7 @@ def train_on_feed_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-10 ALS on the latest rating per (account, game); returns its vectors."""
     latest = stream_latest_ratings_job(spark, data_dir)
     triples = latest.select(F.col("account_id").alias("user_id"), "game_id", "rating")
-    model = train_als(triples, num_blocks=4)
+    model = train_als(triples)
     model.save(scratch_path(spark, "feed-model"))
     return model.factor_rows()
 

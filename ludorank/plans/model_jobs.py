@@ -22,9 +22,10 @@ from ludorank.session import scratch_path
 from ludorank.sources.reviews import read_review_rows
 from ludorank.sources.tables import table_path
 
-# Block count for the fits of these jobs: a fixed layout makes a fit
-# reproducible (ALS factors depend on blocking, not on input partitioning).
-NUM_BLOCKS = 4
+# Block count for the fits of these jobs: None follows the cluster's default
+# parallelism, so every half-step uses all cores. Set a number to make fits
+# reproducible across clusters (ALS factors depend on the block layout).
+NUM_BLOCKS = None
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:

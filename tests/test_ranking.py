@@ -59,10 +59,12 @@ def test_rank_for_queries_matches_brute_force(spark, limit):
     assert got == _brute(uvec, ivec, weights, own, opts, None)
 
 
-def test_rank_over_partitions_matches_brute_force(spark):
+@pytest.mark.parametrize("limit", [10_000, 5])
+def test_rank_over_partitions_matches_brute_force(spark, limit):
     users, uvec = _factors(spark, range(300), 3, 4)
     items, ivec = _factors(spark, range(12), 3, 5)
-    got = rank_over_partitions(users.repartition(5), items, 4, "game_id", "user_id").collect()
+    got = rank_over_partitions(users.repartition(5), items, 4, "game_id", "user_id",
+                               broadcast_limit=limit).collect()
     got = sorted((r["game_id"], r["rank"], r["user_id"], float(r["prediction"])) for r in got)
     opts = {g: (ivec[g], 4, None, False) for g in ivec}
     want = [(q, rk, c, p) for q, rk, c, _, p in _brute(ivec, uvec, {c: 0 for c in uvec}, {}, opts, None)]
