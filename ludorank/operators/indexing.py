@@ -8,10 +8,12 @@ single task:
    holding a third of all rows costs no more than any other);
 2. range-partition the per-key counts on (count desc, key asc) and sort
    within partitions; the partitions are then globally ordered;
-3. materialise that layout with a reliable checkpoint, because range
-   boundaries are sampled and could move if the plan were evaluated again;
-4. ``monotonically_increasing_id`` then encodes (partition, position) for
-   every row; the per-partition row counts (one row per partition) give each
+3. stamp every row with ``monotonically_increasing_id``, which encodes
+   (partition, position), and write the stamped table to the shared
+   checkpoint folder in the same pass. Range boundaries are sampled, so the
+   stamps must be fixed by one evaluation; the written table fixes them and
+   cuts the lineage;
+4. the per-partition row counts (one row per partition) give each
    partition's offset, which is broadcast back.
 
 Spark string ordering compares UTF-8 bytes, which is code-point order.
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludorank.session import checkpoint_root
+from ludorank.session import scratch_path
 
 _POSITION_BITS = 33
 
@@ -31,7 +33,8 @@ def frequency_index(df: DataFrame, key: str, index_col: str, count_col: str = "k
     """One row per distinct non-null ``key``: key, its row count and its dense index.
 
     Index 0 is the most frequent key; ties go to the smaller key. The result
-    is backed by a checkpoint and is stable across evaluations.
+    is backed by a table written to the checkpoint folder and is stable
+    across evaluations.
     """
     counts = (df.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias(count_col)))
@@ -40,12 +43,16 @@ def frequency_index(df: DataFrame, key: str, index_col: str, count_col: str = "k
 
 def dense_rank_by(df: DataFrame, order: list, index_col: str) -> DataFrame:
     """Append a gap-free 0-based ``index_col`` following ``order`` (must be a total order)."""
-    checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(*order)
-               .sortWithinPartitions(*order)
-               .checkpoint(eager=True))
-    located = (ordered
-               .withColumn("_mid", F.monotonically_increasing_id())
+    spark = df.sparkSession
+    path = scratch_path(spark, "rank")
+    # One pass: range-partition, sort each partition, stamp (partition,
+    # position) and write. The stamps are fixed in the written table, so later
+    # reads may split or reorder its files freely.
+    (df.repartitionByRange(*order)
+     .sortWithinPartitions(*order)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    located = (spark.read.parquet(path)
                .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
     # One row per partition: a proven-small table, safe to broadcast.
