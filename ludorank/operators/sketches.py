@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorank.session import checkpoint_root
+from ludorank.session import scratch_path
 
 RELATIVE_SD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -78,9 +78,13 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 199, min_share: float = 0.01
         extra = pd.DataFrame({key: [None, None], "kind": ["cut", "rows"], "n": [cut_total, rows]})
         yield pd.concat([out, extra], ignore_index=True)
 
-    checkpoint_root(df.sparkSession)
-    partial = df.select(key).mapInPandas(summarise, schema)
-    merged = (partial.groupBy(key, "kind").agg(F.sum("n").alias("n"))).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "heavy-hitters")
+    # Summed partial summaries (at most k + 2 rows per task), written once to
+    # the shared folder and read by the three small steps below.
+    (df.select(key).mapInPandas(summarise, schema)
+     .groupBy(key, "kind").agg(F.sum("n").alias("n")).write.parquet(path))
+    merged = spark.read.parquet(path)
     totals = merged.where(F.col("kind") != "count").groupBy("kind").agg(F.sum("n")).collect()
     tot = {r[0]: int(r[1]) for r in totals}
     counts = merged.where(F.col("kind") == "count")
