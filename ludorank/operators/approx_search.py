@@ -25,12 +25,11 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludorank.operators.factors import FactorModel
-from ludorank.operators.recommend import recommend_for_all_users
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT
-from ludorank.operators.topk import _as_matrix, _keep_best
+from ludorank.operators.recommend import recommend_for_all_users
+from ludorank.operators.topk import as_matrix, keep_best
 
 MAX_CLUSTERS = 1024
 
@@ -61,7 +60,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
     n_clusters = len(centres)
     pdf = items.toPandas().sort_values("id")
     ids = pdf["id"].to_numpy(dtype=np.int64)
-    vecs = _as_matrix(pdf["features"], centres.shape[1])
+    vecs = as_matrix(pdf["features"], centres.shape[1])
     member = pdf["cluster"].to_numpy(dtype=np.int64)
     radius = np.zeros(n_clusters)
     np.maximum.at(radius, member, np.linalg.norm(vecs - centres[member], axis=1))
@@ -71,7 +70,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
     def best_cluster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         d = bc.value
         for b in batches:
-            u = _as_matrix(b["features"], d["vecs"].shape[1])
+            u = as_matrix(b["features"], d["vecs"].shape[1])
             bound = u @ d["centres"].T + np.linalg.norm(u, axis=1)[:, None] * d["radius"][None, :]
             yield b.assign(best=np.argmax(bound, axis=1).astype(np.int32) if len(b) else [])
 
@@ -86,7 +85,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
         for b in batches:
             if len(b) == 0:
                 continue
-            u = _as_matrix(b["features"], d["vecs"].shape[1])
+            u = as_matrix(b["features"], d["vecs"].shape[1])
             bound = u @ d["centres"].T + np.linalg.norm(u, axis=1)[:, None] * d["radius"][None, :]
             want = min(k, len(d["ids"]))
             best_s = np.full((len(b), 0), -np.inf, dtype=np.float32)
@@ -111,7 +110,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
                 s = (u @ d["vecs"][rows].T).astype(np.float32)
                 all_s = np.concatenate([best_s, s], axis=1)
                 all_c = np.concatenate([best_c, np.broadcast_to(d["ids"][rows], s.shape)], axis=1)
-                best_s, best_c = _keep_best(all_s, all_c, want) if all_s.shape[1] > want else (all_s, all_c)
+                best_s, best_c = keep_best(all_s, all_c, want) if all_s.shape[1] > want else (all_s, all_c)
             n = best_s.shape[1]
             yield pd.DataFrame({"user_id": np.repeat(b["id"].to_numpy(), n).astype(np.int32),
                                 "rank": np.tile(np.arange(1, n + 1), len(b)).astype(np.int32),
