@@ -80,9 +80,13 @@ def eligible_games(catalog: DataFrame, min_reviews: int = DEFAULT_MIN_REVIEWS) -
     return catalog.where(F.col("review_count") >= F.lit(min_reviews))
 
 
-def user_name_list(reviews: DataFrame) -> DataFrame:
-    """Distinct (user_id, user_name): one row per reviewer, for directory pickers."""
-    return reviews.select("user_id", "user_name").distinct()
+def user_name_list(reviews: DataFrame, with_id: bool = True) -> DataFrame:
+    """Distinct (user_id, user_name): one row per reviewer, for directory pickers.
+
+    With ``with_id`` false, the distinct names alone.
+    """
+    cols = ["user_id", "user_name"] if with_id else ["user_name"]
+    return reviews.select(*cols).distinct()
 
 
 def distinct_games(reviews: DataFrame) -> DataFrame:

@@ -43,3 +43,10 @@ def test_user_table_counts_repeats(spark):
     rv = reviews_frame(spark, [("u", 1, 4.0, "A", 0), ("u", 1, 8.0, "A", 0), ("v", 1, 1.0, "A", 1)])
     got = {r["user_id"]: (r["review_count"], r["avg_rating"]) for r in user_table(rv).collect()}
     assert got == {0: (2, 6.0), 1: (1, 1.0)}
+
+
+def test_distinct_reviewers_with_and_without_ids(spark):
+    from ludorank.operators.catalog import user_name_list
+    rv = reviews_frame(spark, [("u", 1, 4.0, "A", 0), ("u", 2, 8.0, "A", 0), ("U", 1, 1.0, "A", 1)])
+    assert sorted(tuple(r) for r in user_name_list(rv).collect()) == [(0, "u"), (1, "U")]
+    assert sorted(r["user_name"] for r in user_name_list(rv, with_id=False).collect()) == ["U", "u"]
