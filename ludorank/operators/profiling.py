@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludorank.operators.indexing import dense_rank_by
+from ludorank.operators.joins import BROADCAST_ROW_LIMIT
 from ludorank.sources.reviews import RAW_REVIEW_COLUMNS
 
 
@@ -81,8 +82,11 @@ def cumulative_activity(activity: DataFrame) -> DataFrame:
     running = hist.select(F.col("ratings_per_user").alias("rating_count"),
                           F.sum("total_ratings").over(w).alias("running_ratings"),
                           F.sum("total_ratings").over(Window.partitionBy()).alias("_all"))
-    # Distinct counts n satisfy n(n+1)/2 <= rows, so the histogram stays small.
-    return (activity.join(F.broadcast(running), "rating_count")
+    # Distinct counts n satisfy n(n+1)/2 <= rows, so the histogram stays
+    # small; it is still counted before it is broadcast.
+    if running.count() <= BROADCAST_ROW_LIMIT:
+        running = F.broadcast(running)
+    return (activity.join(running, "rating_count")
             .select("user_name", "rating_count", F.col("running_ratings").cast("bigint"),
                     (F.lit(100.0) * F.col("running_ratings") / F.col("_all")).alias("running_pct")))
 
