@@ -63,6 +63,14 @@ class FactorModel:
             raise ValueError(f"cold start rule must be one of {COLD_START_RULES}")
         return replace(self, cold_start=rule, _sizes=self._sizes)
 
+    def for_user(self, user_id: int) -> "FactorModel":
+        """The model restricted to one reviewer's vector (ids are unique: at most one row)."""
+        one = self.user_factors.where(F.col("id") == F.lit(user_id))
+        sizes = {"users": 1}
+        if "items" in self._sizes:
+            sizes["items"] = self._sizes["items"]
+        return replace(self, user_factors=one, _sizes=sizes)
+
     # ---- sizes, used to decide broadcasts -----------------------------
     def user_count(self) -> int:
         if "users" not in self._sizes:

@@ -80,7 +80,8 @@ def recommend_for_user(model: FactorModel, catalog: DataFrame, reviews: DataFram
     cands = user_candidates(catalog, reviews, user_id, user_name, min_reviews, True)
     if exclude_rated:
         cands = cands.where(F.col("rating") == F.lit(UNRATED))
-    scored = model.transform(cands, cold_start="drop")
+    # Only this reviewer's vector is joined: one row, broadcast to the candidates.
+    scored = model.for_user(user_id).transform(cands, cold_start="drop")
     top = scored.orderBy(*_rank_order()).limit(max(int(n), 0))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
     return ranked.select("rank", *CATALOG_COLUMNS, "user_id", "user_name", "rating", "prediction")
