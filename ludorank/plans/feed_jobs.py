@@ -21,7 +21,7 @@ from ludorank.streaming.incremental import IncrementalFactors, start_incremental
 DELAY_BANDS = [("under_1m", None, 60), ("1m_to_1h", 60, 3600), ("1h_to_1d", 3600, 86400),
                ("over_1d", 86400, None)]
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 PARSED_FEED_CTE = r"""
 WITH shaped AS (
   SELECT feed_seq, received_at, line,

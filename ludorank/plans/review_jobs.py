@@ -24,7 +24,7 @@ from ludorank.sources.reviews import (CLEAN_REVIEW_DDL, read_csv_typed, read_rev
                                       read_reviews_typed, write_csv)
 from ludorank.sources.tables import audit_frame, read_table, table_path, write_parquet_audited
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 CLEAN_REVIEWS_CTE = r"""
 WITH cleaned AS (
   SELECT user_name, TRY_CAST(game_id AS INTEGER) AS game_id,

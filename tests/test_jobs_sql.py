@@ -1,4 +1,4 @@
-"""Batch jobs against their reference SQL on the small and the odd data folders."""
+"""Batch jobs against SQL statements of their results, on the small and the odd folders."""
 
 import pytest
 

@@ -30,7 +30,7 @@ def _game_id(text):
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.one_of(st.none(), NUMBERISH, st.text(max_size=6)), min_size=50, max_size=300))
-def test_parsers_match_reference_rules(spark, values):
+def test_parsers_match_plain_python_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = df.select(parse_rating("s").alias("r"), parse_unsigned_int("s").alias("g")).collect()
     for v, row in zip(values, got):
