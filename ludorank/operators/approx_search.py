@@ -65,7 +65,8 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
     radius = np.zeros(n_clusters)
     np.maximum.at(radius, member, np.linalg.norm(vecs - centres[member], axis=1))
     bc = spark.sparkContext.broadcast({"ids": ids, "vecs": vecs, "member": member,
-                                       "centres": centres, "radius": radius})
+                                       "centres": centres, "radius": radius,
+                                       "offset": float(model.offset)})
 
     def best_cluster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         d = bc.value
@@ -95,7 +96,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
             step = max(1, len(order) // 8)
             for g in range(0, len(order), step):
                 if best_s.shape[1] >= want:
-                    rest = bound.max(axis=1)
+                    rest = bound.max(axis=1) + d["offset"]
                     # Every unvisited member scores at most ``rest``: the top-k is final.
                     if np.all(best_s[:, want - 1] >= rest.astype(np.float32)):
                         break
@@ -107,7 +108,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
                 visited += len(group)
                 if len(rows) == 0:
                     continue
-                s = (u @ d["vecs"][rows].T).astype(np.float32)
+                s = (u @ d["vecs"][rows].T + d["offset"]).astype(np.float32)
                 all_s = np.concatenate([best_s, s], axis=1)
                 all_c = np.concatenate([best_c, np.broadcast_to(d["ids"][rows], s.shape)], axis=1)
                 best_s, best_c = keep_best(all_s, all_c, want) if all_s.shape[1] > want else (all_s, all_c)

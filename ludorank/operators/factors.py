@@ -1,8 +1,9 @@
 """Latent-factor rating models as two factor tables.
 
 A model is a pair of tables ``id int, features array<float>``, one for
-reviewers and one for games, plus its column names and its rule for ids it
-does not know. A model trained by MLlib's ALS, one built from given vectors
+reviewers and one for games, plus its column names, its rule for ids it
+does not know and an optional global offset added to every prediction (the
+mean rating, for a model fitted on centred ratings). A model trained by MLlib's ALS, one built from given vectors
 and one updated incrementally from a stream all share this form, so every
 scoring, ranking and persistence step works on any of them.
 
@@ -45,6 +46,7 @@ class FactorModel:
     item_col: str = "game_id"
     prediction_col: str = "prediction"
     cold_start: str = "drop"
+    offset: float = 0.0
     _sizes: dict = field(default_factory=dict, repr=False, compare=False)
 
     # ---- construction -------------------------------------------------
@@ -98,7 +100,7 @@ class FactorModel:
         users = self._side(self.user_factors, self.user_count(), self.user_col, "_uvec")
         items = self._side(self.item_factors, self.item_count(), self.item_col, "_ivec")
         joined = pairs.join(users, self.user_col, how).join(items, self.item_col, how)
-        score = dot(F.col("_uvec"), F.col("_ivec")).cast("float")
+        score = (dot(F.col("_uvec"), F.col("_ivec")) + F.lit(float(self.offset))).cast("float")
         if rule == "nan":
             score = F.when(F.col("_uvec").isNull() | F.col("_ivec").isNull(),
                            F.lit(float("nan")).cast("float")).otherwise(score)
@@ -120,7 +122,8 @@ class FactorModel:
             raise FileExistsError(f"model folder exists: {path}")
         mode = "overwrite" if overwrite else "errorifexists"
         meta = {"rank": self.rank, "user_col": self.user_col, "item_col": self.item_col,
-                "prediction_col": self.prediction_col, "cold_start": self.cold_start}
+                "prediction_col": self.prediction_col, "cold_start": self.cold_start,
+                "offset": self.offset}
         spark.createDataFrame([(json.dumps(meta),)], "value string") \
             .coalesce(1).write.mode(mode).text(join_path(path, "metadata"))
         self.user_factors.write.mode(mode).parquet(join_path(path, "user_factors"))
@@ -133,4 +136,4 @@ class FactorModel:
         return cls(spark.read.parquet(join_path(path, "user_factors")),
                    spark.read.parquet(join_path(path, "item_factors")),
                    int(meta["rank"]), meta["user_col"], meta["item_col"],
-                   meta["prediction_col"], meta["cold_start"])
+                   meta["prediction_col"], meta["cold_start"], float(meta.get("offset", 0.0)))

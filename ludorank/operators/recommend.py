@@ -134,7 +134,7 @@ def recommend_for_requests(model: FactorModel, catalog: DataFrame, reviews: Data
                        F.col("exclude_rated").alias("_exclude"),
                        "_rated_ids", "_rated_vals"))
     cands = _catalog_candidates(model, catalog)
-    ranked = rank_for_queries(queries, cands, ["request_id", "user_id"])
+    ranked = rank_for_queries(queries, cands, ["request_id", "user_id"], offset=model.offset)
     cat = catalog.select(*CATALOG_COLUMNS)
     cat = F.broadcast(cat) if model.item_count() <= BROADCAST_ROW_LIMIT else cat
     return (ranked.withColumnRenamed("cand_id", "game_id").join(cat, "game_id")
@@ -155,7 +155,7 @@ def recommend_eligible_for_all_users(model: FactorModel, catalog: DataFrame, rev
                        F.lit(exclude_rated).alias("_exclude"), "_rated_ids", "_rated_vals"))
     # Eligibility is the same for every reviewer, so filter the candidates once.
     cands = _catalog_candidates(model, eligible_games(catalog, min_reviews))
-    ranked = rank_for_queries(queries, cands, ["user_id"])
+    ranked = rank_for_queries(queries, cands, ["user_id"], offset=model.offset)
     return ranked.select("user_id", "rank", F.col("cand_id").alias("game_id"), "rating", "prediction")
 
 
@@ -175,7 +175,7 @@ def recommend_for_all_users(model: FactorModel, k: int = 10) -> DataFrame:
     """Top-k games by score for every reviewer the model knows; no filters."""
     ranked = rank_for_queries(_plain_queries(model.user_factors, "user_id", k),
                               _plain_candidates(model.item_factors), ["user_id"],
-                              candidate_rows=model.item_count())
+                              candidate_rows=model.item_count(), offset=model.offset)
     return ranked.select("user_id", "rank", F.col("cand_id").alias("game_id"), "prediction")
 
 
@@ -184,20 +184,21 @@ def recommend_for_user_subset(model: FactorModel, users: DataFrame, k: int = 10)
     wanted = model.user_factors.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
     ranked = rank_for_queries(_plain_queries(wanted, "user_id", k),
                               _plain_candidates(model.item_factors), ["user_id"],
-                              candidate_rows=model.item_count())
+                              candidate_rows=model.item_count(), offset=model.offset)
     return ranked.select("user_id", "rank", F.col("cand_id").alias("game_id"), "prediction")
 
 
 def recommend_for_all_items(model: FactorModel, k: int = 10) -> DataFrame:
     """Top-k reviewers by score for every game the model knows."""
     return rank_over_partitions(model.user_factors, model.item_factors, k, "game_id", "user_id",
-                                query_rows=model.item_count())
+                                query_rows=model.item_count(), offset=model.offset)
 
 
 def recommend_for_item_subset(model: FactorModel, items: DataFrame, k: int = 10) -> DataFrame:
     """Top-k reviewers for the distinct known games in ``items`` (column game_id)."""
     wanted = model.item_factors.join(items.select(F.col("game_id").alias("id")), "id", "left_semi")
-    return rank_over_partitions(model.user_factors, wanted, k, "game_id", "user_id")
+    return rank_over_partitions(model.user_factors, wanted, k, "game_id", "user_id",
+                                offset=model.offset)
 
 
 def score_pairs(model: FactorModel, pairs: DataFrame, cold_start: str = "drop") -> DataFrame:

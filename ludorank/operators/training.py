@@ -36,13 +36,17 @@ def train_als(triples: DataFrame, rank: int = DEFAULT_RANK, reg_param: float = D
               max_iter: int = DEFAULT_ITER, seed: int = DEFAULT_SEED,
               num_blocks: int | None = None, checkpoint_interval: int = 10,
               user_col: str = "user_id", item_col: str = "game_id",
-              rating_col: str = "rating") -> FactorModel:
+              rating_col: str = "rating", center: bool = False) -> FactorModel:
     """Fit explicit ALS on (user, item, rating) rows, repeats kept, and wrap its factors.
 
     ``num_blocks`` sets how many blocks each factor side is cut into, hence
     the parallelism of every half-step; by default it follows the cluster's
     default parallelism. Factors depend on the block layout, so fix it when
     fits must be reproducible across clusters.
+
+    With ``center`` the factors are fitted to ratings minus their mean, and
+    the mean becomes the model's offset: a reviewer with few ratings is then
+    predicted near the mean rather than near zero.
     """
     if not num_blocks:
         num_blocks = max(1, triples.sparkSession.sparkContext.defaultParallelism)
@@ -51,8 +55,14 @@ def train_als(triples: DataFrame, rank: int = DEFAULT_RANK, reg_param: float = D
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
               checkpointInterval=checkpoint_interval)
     als = als.setNumBlocks(num_blocks)
-    model = als.fit(triples.select(user_col, item_col, F.col(rating_col).cast("float")))
-    return FactorModel.from_als(model, user_col, item_col)
+    offset = 0.0
+    if center:
+        offset = float(triples.agg(F.avg(rating_col)).first()[0] or 0.0)
+    shifted = (F.col(rating_col) - F.lit(offset)).cast("float").alias(rating_col)
+    model = als.fit(triples.select(user_col, item_col, shifted))
+    fitted = FactorModel.from_als(model, user_col, item_col)
+    fitted.offset = offset
+    return fitted
 
 
 def training_loss(model: FactorModel, triples: DataFrame,

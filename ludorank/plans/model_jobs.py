@@ -58,6 +58,20 @@ def holdout_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_frame(evaluate_holdout(_reviews(spark, data_dir), num_blocks=NUM_BLOCKS), spark)
 
 
+def holdout_rmse_centered_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout as ``holdout_rmse_job``, with the model fitted to mean-centred ratings.
+
+    The training mean becomes a global offset of every prediction, so
+    reviewers and games with few ratings are predicted near the mean instead
+    of near zero. Also reports the RMSE of the training mean alone.
+    """
+    h = evaluate_holdout(_reviews(spark, data_dir), num_blocks=NUM_BLOCKS, center=True)
+    return spark.createDataFrame(
+        [(h.train_rows, h.test_rows, h.scored_rows, h.dropped_rows, h.rmse, h.baseline_rmse)],
+        "train_rows bigint, test_rows bigint, scored_rows bigint, dropped_rows bigint, rmse double, "
+        "mean_rmse double")
+
+
 def holdout_rmse_by_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE per band of the reviewer's training-row count."""
     reviews = _reviews(spark, data_dir)

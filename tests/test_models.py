@@ -94,3 +94,18 @@ def test_save_refuses_existing_folder_and_reload_scores_same(spark, scratch):
     assert back.cold_start == "nan" and back.rank == 2
     pairs = spark.createDataFrame([(0, 1)], "user_id int, game_id int")
     assert back.transform(pairs).first()["prediction"] == 2.0
+
+
+def test_centred_fit_beats_mean_and_round_trips_offset(spark, data_root, scratch):
+    reviews = open_store(spark, f"{data_root}/sf0.01").reviews
+    h = evaluate_holdout(reviews, center=True)
+    assert h.rmse < h.baseline_rmse
+    assert h.model.offset > 0
+    path = f"{scratch}/centred"
+    h.model.save(path)
+    back = FactorModel.load(spark, path)
+    assert back.offset == h.model.offset
+    pairs = reviews.select("user_id", "game_id").limit(50)
+    a = {(r["user_id"], r["game_id"]): r["prediction"] for r in h.model.transform(pairs).collect()}
+    b = {(r["user_id"], r["game_id"]): r["prediction"] for r in back.transform(pairs).collect()}
+    assert a == b

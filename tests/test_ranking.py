@@ -151,3 +151,27 @@ def test_pruned_search_keeps_exact_scores(spark):
     approx = approx_recommend_for_all_users(model, 10).collect()
     key = sorted((r["user_id"], r["rank"], r["prediction"]) for r in exact)
     assert sorted((r["user_id"], r["rank"], r["prediction"]) for r in approx) == key
+
+
+def test_offset_shifts_every_prediction_and_keeps_order(spark):
+    from dataclasses import replace
+    base = _model(spark)
+    shifted = replace(base, offset=2.5, _sizes={})
+    rv = reviews_frame(spark, [("u", 10, 9.0, "a", 0)])
+    reqs = spark.createDataFrame([(1, 0, 3, 0, False), (2, 1, 3, 0, False)],
+                                 "request_id bigint, user_id int, top_n int, min_reviews bigint, "
+                                 "exclude_rated boolean")
+    a = {(r["request_id"], r["rank"]): (r["game_id"], r["prediction"])
+         for r in rec.recommend_for_requests(base, _catalog(spark), rv, reqs).collect()}
+    b = {(r["request_id"], r["rank"]): (r["game_id"], r["prediction"])
+         for r in rec.recommend_for_requests(shifted, _catalog(spark), rv, reqs).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k][0] == b[k][0] and abs(a[k][1] + 2.5 - b[k][1]) < 1e-6 for k in a)
+    single = rec.recommend_for_user(shifted, _catalog(spark), rv, 0, "u", min_reviews=0, n=3).collect()
+    assert [(r["game_id"], r["prediction"]) for r in single] == [b[(1, i)] for i in (1, 2, 3)]
+    items = {(r["game_id"], r["rank"]): r["prediction"]
+             for r in rec.recommend_for_all_items(shifted, 2).collect()}
+    pairs = spark.createDataFrame([(u, g) for u in (0, 1) for g in (10, 11, 12, 13)], "user_id int, game_id int")
+    scored = {(r["user_id"], r["game_id"]): r["prediction"] for r in shifted.transform(pairs).collect()}
+    for g in (10, 11, 12, 13):
+        assert items[(g, 1)] == max(scored[(u, g)] for u in (0, 1))
