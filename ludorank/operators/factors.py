@@ -84,9 +84,18 @@ class FactorModel:
             self._sizes["items"] = self.item_factors.count()
         return self._sizes["items"]
 
-    def _side(self, factors: DataFrame, rows: int, key: str, vec: str) -> DataFrame:
+    def _side(self, factors: DataFrame, rows: int, key: str, vec: str,
+              wanted: DataFrame | None = None) -> DataFrame:
         side = factors.select(F.col("id").alias(key), F.col("features").alias(vec))
-        return F.broadcast(side) if rows <= BROADCAST_ROW_LIMIT else side
+        if rows <= BROADCAST_ROW_LIMIT:
+            return F.broadcast(side)
+        if wanted is not None:
+            ids = wanted.select(key).distinct()
+            if ids.count() <= BROADCAST_ROW_LIMIT:
+                # Keep only the vectors asked for, filtered map-side: the large
+                # factor table is scanned but never shuffled.
+                return side.join(F.broadcast(ids), key, "left_semi")
+        return side
 
     # ---- scoring ------------------------------------------------------
     def transform(self, pairs: DataFrame, cold_start: str | None = None) -> DataFrame:
@@ -97,8 +106,8 @@ class FactorModel:
         """
         rule = cold_start or self.cold_start
         how = "inner" if rule == "drop" else "left"
-        users = self._side(self.user_factors, self.user_count(), self.user_col, "_uvec")
-        items = self._side(self.item_factors, self.item_count(), self.item_col, "_ivec")
+        users = self._side(self.user_factors, self.user_count(), self.user_col, "_uvec", pairs)
+        items = self._side(self.item_factors, self.item_count(), self.item_col, "_ivec", pairs)
         joined = pairs.join(users, self.user_col, how).join(items, self.item_col, how)
         score = (dot(F.col("_uvec"), F.col("_ivec")) + F.lit(float(self.offset))).cast("float")
         if rule == "nan":

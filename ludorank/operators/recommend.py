@@ -124,8 +124,13 @@ def recommend_for_requests(model: FactorModel, catalog: DataFrame, reviews: Data
     ``restrict_reviews`` limits the own-rating lists to the requested reviewers.
     """
     users_vec = model.user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_qvec"))
-    asked = requests.select("user_id").distinct() if restrict_reviews else None
-    rated = _rated_lists(reviews, asked)
+    asked = requests.select("user_id").distinct()
+    if asked.count() <= BROADCAST_ROW_LIMIT:
+        # A request batch names few reviewers: filter the factor table and the
+        # reviews map-side instead of shuffling them to meet the requests.
+        asked = F.broadcast(asked)
+        users_vec = users_vec.join(asked, "user_id", "left_semi")
+    rated = _rated_lists(reviews, asked if restrict_reviews else None)
     queries = (requests.join(users_vec, "user_id")
                .join(rated, "user_id", "left")
                .select("request_id", "user_id", "_qvec",
