@@ -30,18 +30,28 @@ def with_parsed_fields(raw: DataFrame) -> DataFrame:
             .withColumn("bad_rating", F.col("_rating").isNull()))
 
 
-def _kept(parsed: DataFrame) -> F.Column:
+def is_kept() -> F.Column:
+    """True for rows of ``with_parsed_fields`` that pass every rule."""
     return ~(F.col("null_user") | F.col("bad_game_id") | F.col("bad_rating"))
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Kept rows as (user_name, game_id int, rating double, game_name); repeats kept."""
     parsed = with_parsed_fields(raw)
-    return (parsed.where(_kept(parsed))
+    return (parsed.where(is_kept())
             .select("user_name", F.col("_game_id").alias("game_id"),
                     F.col("_rating").alias("rating"), "game_name"))
 
 
+def report_metrics(parsed: DataFrame) -> list:
+    """Aggregates of the cleaning report over rows from ``with_parsed_fields``."""
+    return [F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(is_kept()).alias("rows_kept"),
+            F.count_if(F.col("null_user")).alias("null_user"),
+            F.count_if(F.col("bad_game_id")).alias("bad_game_id"),
+            F.count_if(F.col("bad_rating")).alias("bad_rating")]
+
+
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """One row of counts: read, kept, rejected, and failures per rule.
 
@@ -49,13 +59,7 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     One aggregate pass with partial aggregation on every partition.
     """
     parsed = with_parsed_fields(raw)
-    report = parsed.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(_kept(parsed)).alias("rows_kept"),
-        F.count_if(F.col("null_user")).alias("null_user"),
-        F.count_if(F.col("bad_game_id")).alias("bad_game_id"),
-        F.count_if(F.col("bad_rating")).alias("bad_rating"),
-    )
+    report = parsed.agg(*report_metrics(parsed))
     return report.select(
         "rows_read", "rows_kept",
         (F.col("rows_read") - F.col("rows_kept")).alias("rows_rejected"),
@@ -68,7 +72,7 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
     reasons = F.filter(
         F.array(*[F.when(F.col(r), F.lit(r)) for r in REJECTION_REASONS]),
         lambda x: x.isNotNull())
-    return (parsed.where(~_kept(parsed))
+    return (parsed.where(~is_kept())
             .select(*RAW_REVIEW_COLUMNS, reasons.alias("reasons")))
 
 

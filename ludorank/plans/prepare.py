@@ -1,8 +1,8 @@
 """Raw review rows to the clean reviews table, with dense reviewer ids.
 
-Plan: one parsed scan of the raw export feeds a one-row report; a second
-pruned scan (four of six columns; the free-text comment is never read)
-feeds the reviewer index and the id join. The index is a checkpointed,
+Plan: two pruned scans of the raw export (four of six columns; the
+free-text comment is never read). The first builds the reviewer index and,
+through an observation, the cleaning report; the second feeds the id join. The index is a checkpointed,
 range-partitioned table (see ``ludorank.operators.indexing``); it is joined
 back with a size-checked broadcast, or with hot reviewers split off when it
 is too large to broadcast. The clean table is written once, read back and
@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from ludorank.operators.cleaning import clean_reviews, cleaning_report
+from ludorank.operators.cleaning import clean_reviews, is_kept, report_metrics, with_parsed_fields
 from ludorank.operators.indexing import frequency_index
 from ludorank.operators.joins import lookup_join
 from ludorank.sources.tables import WriteAudit, write_parquet_audited
@@ -50,11 +50,18 @@ def attach_user_ids(cleaned: DataFrame, index: DataFrame, kept_rows: int) -> Dat
 
 
 def clean_with_ids(raw: DataFrame) -> tuple[DataFrame, dict]:
-    """Clean reviews with user ids (not yet stored) and the cleaning report."""
-    report = cleaning_report(raw).first().asDict()
-    cleaned = clean_reviews(raw)
-    index = index_reviewers(cleaned)
-    return attach_user_ids(cleaned, index, report["rows_kept"]), report
+    """Clean reviews with user ids (not yet stored) and the cleaning report.
+
+    The report is observed on the scan that builds the reviewer index, so it
+    costs no pass of its own; the id join scans the raw rows once more.
+    """
+    parsed = with_parsed_fields(raw)
+    observation = Observation("cleaning_report")
+    observed = parsed.observe(observation, *report_metrics(parsed))
+    index = index_reviewers(observed.where(is_kept()).select("user_name"))
+    report = {k: int(v) for k, v in observation.get.items()}
+    report["rows_rejected"] = report["rows_read"] - report["rows_kept"]
+    return attach_user_ids(clean_reviews(raw), index, report["rows_kept"]), report
 
 
 def prepare_reviews(raw: DataFrame, out_path: str, overwrite: bool = False) -> PreparedReviews:
