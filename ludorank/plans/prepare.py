@@ -78,12 +78,6 @@ def prepare_reviews(raw: DataFrame, out_path: str, overwrite: bool = False) -> P
     return PreparedReviews(report, audit)
 
 
-def report_frame(spark, report: dict) -> DataFrame:
-    cols = ["rows_read", "rows_kept", "rows_rejected", "null_user", "bad_game_id", "bad_rating"]
-    return spark.createDataFrame([tuple(int(report[c]) for c in cols)],
-                                 ", ".join(f"{c} bigint" for c in cols))
-
-
 def index_game_names(reviews: DataFrame) -> DataFrame:
     """(game_name, name_count, name_index) over non-null names, dense by frequency."""
     return frequency_index(reviews, "game_name", "name_index", count_col="name_count") \

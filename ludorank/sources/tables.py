@@ -32,11 +32,6 @@ class WriteAudit:
     def matches(self) -> bool:
         return self.written_rows == self.reread_rows
 
-    def as_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(self.written_rows, self.reread_rows, self.matches)],
-            "written_rows bigint, reread_rows bigint, matches boolean")
-
 
 def write_parquet_audited(df: DataFrame, path: str, *, overwrite: bool = False,
                           partition_by: list[str] | None = None) -> WriteAudit:
