@@ -175,3 +175,16 @@ def test_offset_shifts_every_prediction_and_keeps_order(spark):
     scored = {(r["user_id"], r["game_id"]): r["prediction"] for r in shifted.transform(pairs).collect()}
     for g in (10, 11, 12, 13):
         assert items[(g, 1)] == max(scored[(u, g)] for u in (0, 1))
+
+
+def test_unweighted_candidates_pass_every_threshold(spark):
+    users, uvec = _factors(spark, range(5), 2, 21)
+    items, ivec = _factors(spark, range(10, 16), 2, 22)
+    q = users.select(F.col("id").alias("user_id"), F.col("features").alias("_qvec"),
+                     F.lit(10).alias("_n"), F.lit(3).cast("bigint").alias("_min_weight"),
+                     F.lit(False).alias("_exclude"), F.lit(None).cast("array<int>").alias("_rated_ids"),
+                     F.lit(None).cast("array<double>").alias("_rated_vals"))
+    cands = items.select("id", "features", F.when(F.col("id") < 12, F.lit(1)).cast("bigint").alias("weight"))
+    got = rank_for_queries(q, cands, ["user_id"]).collect()
+    assert {r["cand_id"] for r in got} == {12, 13, 14, 15}
+    assert len(got) == 5 * 4
