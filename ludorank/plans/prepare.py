@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 
 from ludorank.operators.cleaning import clean_reviews, is_kept, report_metrics, with_parsed_fields
 from ludorank.operators.indexing import frequency_index
-from ludorank.operators.joins import lookup_join
+from ludorank.operators.joins import BROADCAST_ROW_LIMIT, lookup_join
 from ludorank.sources.tables import WriteAudit, write_parquet_audited
 
 CLEAN_COLUMNS = ["user_name", "game_id", "rating", "game_name", "user_id"]
@@ -40,16 +40,18 @@ def index_reviewers(cleaned: DataFrame) -> DataFrame:
     return frequency_index(cleaned, "user_name", "user_id", count_col="review_count")
 
 
-def attach_user_ids(cleaned: DataFrame, index: DataFrame, kept_rows: int) -> DataFrame:
+def attach_user_ids(cleaned: DataFrame, index: DataFrame, kept_rows: int,
+                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Clean rows with their reviewer's id, in the clean reviews column order."""
     reviewers = index.count()
     joined = lookup_join(cleaned, index.select("user_name", "review_count", "user_id"),
                          "user_name", dim_rows=reviewers, weight_col="review_count",
-                         total_weight=kept_rows)
+                         total_weight=kept_rows, broadcast_limit=broadcast_limit)
     return joined.select(*CLEAN_COLUMNS)
 
 
-def clean_with_ids(raw: DataFrame) -> tuple[DataFrame, dict]:
+def clean_with_ids(raw: DataFrame,
+                   broadcast_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, dict]:
     """Clean reviews with user ids (not yet stored) and the cleaning report.
 
     The report is observed on the scan that builds the reviewer index, so it
@@ -61,7 +63,7 @@ def clean_with_ids(raw: DataFrame) -> tuple[DataFrame, dict]:
     index = index_reviewers(observed.where(is_kept()).select("user_name"))
     report = {k: int(v) for k, v in observation.get.items()}
     report["rows_rejected"] = report["rows_read"] - report["rows_kept"]
-    return attach_user_ids(clean_reviews(raw), index, report["rows_kept"]), report
+    return attach_user_ids(clean_reviews(raw), index, report["rows_kept"], broadcast_limit), report
 
 
 def prepare_reviews(raw: DataFrame, out_path: str, overwrite: bool = False) -> PreparedReviews:

@@ -99,3 +99,12 @@ def test_incremental_update_leaves_games_solved(spark, data_root, scratch):
         worst = max(worst, np.linalg.norm(games[g] - x) / max(np.linalg.norm(x), 1e-9))
     assert worst < 1e-3
     assert set(users) == {r["user_id"] for r in rows} and set(games) == set(by_game)
+
+
+def test_prepare_with_hot_reviewers_split_off_matches_broadcast(spark, data_root):
+    from ludorank.plans.prepare import clean_with_ids
+    raw = read_review_rows(spark, f"{data_root}/odd/review_rows.parquet")
+    wide, report = clean_with_ids(raw)
+    split, _ = clean_with_ids(raw, broadcast_limit=10)
+    assert split.count() == report["rows_kept"]
+    assert_same_rows(split.toPandas(), wide.toPandas())
