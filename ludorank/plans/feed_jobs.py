@@ -112,14 +112,17 @@ def stream_ingest_rating_feed_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_latest_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest rating per (account, game) by event time, kept current by a stream."""
     return fs.latest_ratings(spark, _run_keyed(spark, data_dir, fs.start_latest_ratings, "latest"))
 
 
 def stream_game_daily_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean rating per game and UTC event day, late lines included."""
     return fs.game_daily_ratings(spark, _run_keyed(spark, data_dir, fs.start_game_daily, "daily"))
 
 
 def stream_account_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: ratings, distinct games, first and last event time."""
     return fs.account_activity(spark, _run_keyed(spark, data_dir, fs.start_account_pairs, "activity"))
 
 
@@ -139,6 +142,7 @@ def late_feed_report(ingested: DataFrame) -> DataFrame:
 
 
 def late_feed_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines per arrival-delay band, to size a lateness allowance."""
     return late_feed_report(_ingested_rows(spark, data_dir))
 
 

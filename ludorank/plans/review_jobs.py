@@ -273,10 +273,12 @@ def null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 def item_name_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per (game_id, game_name) of the clean reviews."""
     return catalog.item_name_stats(_store(spark, data_dir).reviews)
 
 
 def item_name_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games seen under several names, each name's count, the catalog's choice and ties."""
     return catalog.item_name_conflicts(_store(spark, data_dir).reviews)
 
 
@@ -291,18 +293,22 @@ def build_user_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog games with at least 200 reviews, the default serving threshold."""
     return catalog.eligible_games(_store(spark, data_dir).items)
 
 
 def user_name_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewer's (user_id, user_name), for directory pickers."""
     return catalog.user_name_list(_store(spark, data_dir).reviews)
 
 
 def distinct_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game id present in the clean reviews, 0 included."""
     return catalog.distinct_games(_store(spark, data_dir).reviews)
 
 
 def index_game_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids for game names by frequency, as reviewer ids are assigned."""
     return index_game_names(_store(spark, data_dir).reviews)
 
 
@@ -315,38 +321,47 @@ def rows_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 def dataset_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct reviewers, games and pairs, and rows repeating a pair."""
     return profiling.dataset_counts(_store(spark, data_dir).reviews)
 
 
 def rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of clean ratings."""
     return profiling.rating_summary(_store(spark, data_dir).reviews)
 
 
 def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and their sum per reviewer name, with a busiest-first rank."""
     return profiling.user_activity(_store(spark, data_dir).reviews)
 
 
 def activity_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers and their ratings together per ratings-per-reviewer value."""
     return profiling.activity_histogram(profiling.user_activity(_store(spark, data_dir).reviews))
 
 
 def cumulative_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer, ratings held by reviewers at or below their activity, and its share."""
     return profiling.cumulative_activity(profiling.user_activity(_store(spark, data_dir).reviews))
 
 
 def most_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reviewers with the most clean reviews."""
     return profiling.most_active_users(_store(spark, data_dir).reviews)
 
 
 def first_reviews_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten clean reviews in reviewer-name order."""
     return profiling.first_reviews_by_name(_store(spark, data_dir).reviews)
 
 
 def key_subset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three smallest reviewer ids, to seed batch recommendation for a subset."""
     return profiling.key_subset(_store(spark, data_dir).reviews, "user_id", 3)
 
 
 def repeated_pairs_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer-game pairs rated more than once, with the spread of their ratings."""
     return profiling.repeated_pairs_report(_store(spark, data_dir).reviews)
 
 
@@ -370,10 +385,12 @@ def unrated_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- splits
 def split_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean row with its reproducible 'train' or 'test' side."""
     return split_ratings(_store(spark, data_dir).reviews)
 
 
 def holdout_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows of the split, how many a model trained on the rest can score, cold ids."""
     return holdout_coverage(split_ratings(_store(spark, data_dir).reviews))
 
 
@@ -383,15 +400,18 @@ def _directory_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_users_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory searches answered with reviewers whose whole name is the trimmed key."""
     return directory.search_users_exact(_store(spark, data_dir).users, _directory_requests(spark, data_dir))
 
 
 def search_users_contains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory searches answered with reviewers whose name contains the key, any case."""
     return directory.search_users_contains(_store(spark, data_dir).users,
                                            _directory_requests(spark, data_dir))
 
 
 def list_users_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-less directory requests answered with their page of reviewers, busiest first."""
     store = _store(spark, data_dir)
     pages = _directory_requests(spark, data_dir).where(F.col("search_key").isNull())
     return directory.page_users(store.users, pages, store.reviewer_count)
@@ -414,6 +434,7 @@ def serve_directory_requests_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lookup_user_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation request's typed name resolved to a reviewer id."""
     return directory.lookup_user_ids(_store(spark, data_dir).users,
                                      read_table(spark, data_dir, "rec_requests"))
 
