@@ -109,3 +109,13 @@ def test_centred_fit_beats_mean_and_round_trips_offset(spark, data_root, scratch
     a = {(r["user_id"], r["game_id"]): r["prediction"] for r in h.model.transform(pairs).collect()}
     b = {(r["user_id"], r["game_id"]): r["prediction"] for r in back.transform(pairs).collect()}
     assert a == b
+
+
+def test_activity_bands_recombine_to_the_holdout(spark, reviews):
+    from ludorank.operators.evaluation import holdout_rmse_by_activity
+    h = evaluate_holdout(reviews, num_blocks=2)
+    bands = holdout_rmse_by_activity(h, reviews).collect()
+    assert {b["band"] for b in bands} <= {"1-4", "5-19", "20-99", "100+"}
+    assert sum(b["scored_rows"] for b in bands) == h.scored_rows
+    pooled = (sum(b["scored_rows"] * b["rmse"] ** 2 for b in bands) / h.scored_rows) ** 0.5
+    assert abs(pooled - h.rmse) < 1e-9
