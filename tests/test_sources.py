@@ -69,3 +69,17 @@ def test_delimited_text_ratings(spark, scratch):
     rows = read_delimited_ratings(spark, path).collect()
     assert [tuple(r) for r in rows[:2]] == [(1, 10, 4.5, 100), (2, 11, 3.0, 200)]
     assert rows[2]["user_id"] is None
+
+
+def test_delay_bands_cover_negative_delays_and_empty_bands(spark):
+    from ludorank.plans.feed_jobs import late_feed_report
+    # Made-up ingested lines: one arrives before its event time, one 2 minutes
+    # late, one exactly a day late.
+    rows = [(1, "2026-03-01 00:00:00", "2026-03-01 00:00:05"),
+            (2, "2026-03-01 00:02:30", "2026-03-01 00:00:00"),
+            (3, "2026-03-02 00:00:00", "2026-03-01 00:00:00")]
+    df = spark.createDataFrame(rows, "feed_seq bigint, received_at string, event_time string") \
+        .selectExpr("feed_seq", "to_timestamp(received_at) AS received_at",
+                    "to_timestamp(event_time) AS event_time")
+    got = {r["band"]: (r["lines"], r["max_delay_seconds"]) for r in late_feed_report(df).collect()}
+    assert got == {"under_1m": (1, -5), "1m_to_1h": (1, 150), "1h_to_1d": (0, None), "over_1d": (1, 86400)}
