@@ -188,3 +188,13 @@ def test_unweighted_candidates_pass_every_threshold(spark):
     got = rank_for_queries(q, cands, ["user_id"]).collect()
     assert {r["cand_id"] for r in got} == {12, 13, 14, 15}
     assert len(got) == 5 * 4
+
+
+def test_cold_start_rule_can_be_switched(spark):
+    model = _model(spark)
+    pairs = spark.createDataFrame([(9, 10)], "user_id int, game_id int")
+    assert model.transform(pairs).count() == 0
+    kept = model.with_cold_start("nan").transform(pairs).first()
+    assert np.isnan(kept["prediction"])
+    with pytest.raises(ValueError):
+        model.with_cold_start("zero")
