@@ -44,6 +44,10 @@ def test_refresh_in_batches_equals_full_build_and_skips_replays(spark, data_root
     clean = clean_reviews(raw)
     assert_same_rows(again.catalog().toPandas(), item_catalog(clean).toPandas())
     assert_same_rows(again.name_stats().toPandas(), item_name_stats(clean).toPandas())
+    from ludorank.operators.catalog import user_table
+    from ludorank.plans.prepare import clean_with_ids
+    with_ids, _ = clean_with_ids(raw)
+    assert_same_rows(again.users().toPandas(), user_table(with_ids).toPandas())
 
 
 def test_stream_serving_answers_each_request_once_across_restarts(spark, scratch):
