@@ -236,11 +236,9 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct column ``language``: lang, score and rejected."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [shared.value.predict(texts.slice(a, b - a)) for a, b in slices(texts)] or [([], np.zeros(0), np.zeros(0, bool))]
+            parts = [models.predict(texts.slice(a, b - a)) for a, b in slices(texts)] or [([], np.zeros(0), np.zeros(0, bool))]
             names, scores, rejected = zip(*parts)
             yield pa.StructArray.from_arrays([pa.array(sum(names, []), pa.string()), pa.array(np.concatenate(scores)),
                                               pa.array(np.concatenate(rejected))], ["lang", "score", "rejected"])
