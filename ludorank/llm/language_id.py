@@ -35,7 +35,7 @@ DOCS_PER_LANGUAGE = 1000
 DISCOUNT = 0.75
 # Rejected: cross-entropy above this many times that of the hundredth part of
 # known texts that fit their own language's model worst.
-SLACK = 1.5
+SLACK = 2.0
 # The score is the posterior after as many characters of evidence.
 EVIDENCE_CHARS = 20
 UNKNOWN = "und"
