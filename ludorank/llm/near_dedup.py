@@ -210,9 +210,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     rooted = copies.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("comp"))
     placed = stage(rows.select("doc_id", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")
-    names = placed.where("comp is not null").groupBy("comp").agg(F.min("doc_id").alias("first"))
-    component = F.when(F.col("comp").isNull(), F.col("doc_id")).otherwise(F.col("first"))
-    return (placed.join(names, "comp", "left")
+    # Stored first, so that a very large group's rows can be split over tasks when they are named.
+    names = stage(placed.where("comp is not null").groupBy("comp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size"))
+                  .where("size > 1").select("comp", "first"), "names")
+    component = F.coalesce("first", "doc_id")
+    return (placed.join(small(names), "comp", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")))
 
