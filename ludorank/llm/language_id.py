@@ -39,6 +39,7 @@ SLACK = 2.0
 # The score is the posterior after as many characters of evidence.
 EVIDENCE_CHARS = 20
 UNKNOWN = "und"
+SLICE_BYTES = 1 << 20  # of text at a time, as working arrays take about 60 times as much
 
 _BITS = np.uint64(16)
 
@@ -95,7 +96,7 @@ def _grams(codes: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial n-gram counts by language and by whether the text serves calibration."""
     for batch in batches:
-        for a, b in slices(batch.column("text")):
+        for a, b in slices(batch.column("text"), SLICE_BYTES):
             rows = batch.slice(a, b - a)
             for lang in rows.column("lang").unique().to_pylist():
                 own = rows.filter(pc.equal(rows.column("lang"), lang))
@@ -221,7 +222,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {lang: j for j, lang in enumerate(models.langs)}
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), SLICE_BYTES):
                 rows = batch.slice(a, b - a)
                 entropy, chars = models.entropies(rows.column("text"))
                 own = np.array([place.get(x, -1) for x in rows.column("lang").to_pylist()])
@@ -238,7 +239,7 @@ def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") ->
     """``docs`` with a struct column ``language``: lang, score and rejected."""
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [models.predict(texts.slice(a, b - a)) for a, b in slices(texts)] or [([], np.zeros(0), np.zeros(0, bool))]
+            parts = [models.predict(texts.slice(a, b - a)) for a, b in slices(texts, SLICE_BYTES)] or [([], np.zeros(0), np.zeros(0, bool))]
             names, scores, rejected = zip(*parts)
             yield pa.StructArray.from_arrays([pa.array(sum(names, []), pa.string()), pa.array(np.concatenate(scores)),
                                               pa.array(np.concatenate(rejected))], ["lang", "score", "rejected"])

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import functools
 import itertools
 import os
 import re
@@ -34,8 +35,8 @@ from ludorank.sources.tables import read_table
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 300_000
-PARTS_AT_ONCE = 1 << 18
+REMEMBERED = 100_000
+PARTS_AT_ONCE = 1 << 16
 HUGE_TEXT = 1 << 22
 
 # Bytes are written as characters of a block that has no white space or controls.
@@ -102,16 +103,13 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
-class Codec:
-    """Encodes texts to ids, held as little-endian unsigned 32-bit integers, and ids to bytes."""
+class Encoder:
+    """Encodes texts to ids, held as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
         self._split, self._plain_split = regex.compile(pattern), _plain(pattern)
         self._known: dict[str, bytes] = {}
-        self._tokens = np.empty(max(ranks.values()) + 1, dtype=object)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text. Parts of many texts are looked up together, parts of a huge one in turn."""
@@ -148,14 +146,23 @@ class Codec:
         for out, parts in held:
             out.append(b"".join(map(self._known.__getitem__, parts)))
 
+
+class Decoder:
+    """Turns ids back into bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._tokens = np.empty(max(ranks.values()) + 1, dtype=object)
+        for token, rank in ranks.items():
+            self._tokens[rank] = token
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(self._tokens[np.frombuffer(ids, "<u4")])
 
 
-def _per_worker(path: str, cache: dict = {}) -> Codec:
-    if path not in cache:
-        cache[path] = Codec(read_ranks(path))
-    return cache[path]
+@functools.cache
+def _per_worker(kind: type, path: str) -> Encoder | Decoder:
+    """One encoder or decoder of a vocabulary for all tasks of a Python worker."""
+    return kind(read_ranks(path))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
@@ -164,7 +171,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
     ``vocabulary`` is the path of a rank file that every worker can read.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _per_worker(vocabulary)
+        codec = _per_worker(Encoder, vocabulary)
         for texts in batches:
             parts = [codec.encode(t.as_py() or "" for t in texts.slice(a, b - a)) for a, b in slices(texts)]
             yield pa.array([ids for part in parts for ids in part], pa.binary())
@@ -175,7 +182,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with a binary column ``decoded``: the bytes its ids stand for; null has none."""
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _per_worker(vocabulary)
+        codec = _per_worker(Decoder, vocabulary)
         for ids in batches:
             yield pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary(), size=len(ids))
 
