@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text again."""
-    vocabulary = tokens.default_vocabulary()
-    both = tokens.decode_ids(tokens.encode_texts(docs, vocabulary), vocabulary)
+    both = tokens.encode_and_decode(docs.select("doc_id", "source", "lang", "text"), tokens.default_vocabulary())
     whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", "source", "lang", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", whole.alias("decodes"))
 

@@ -6,8 +6,8 @@ and word q of a phrase votes for the phrase to start at p - q, its diagonal; a
 phrase that stands in the text in full gets all its votes on one diagonal. For
 long phrases, votes on neighbouring diagonals are added up, so that an inserted
 or missing word doesn't hide them. The words of each span are then compared
-with the phrase: equal for a full match, at most a fifth of the characters
-edited for a near one.
+with the phrase: equal for a full match, at most three tenths of the
+characters edited for a near one.
 
 Words are runs of letters a-z, digits and non-ASCII characters after A-Z is
 lower-cased. Null and empty texts have no words and no licence. Everything is
@@ -46,7 +46,7 @@ MORE_PHRASES = {
 }
 NEAR_WORDS = 8  # phrases of as many words may match nearly
 NEAR_VOTES = 0.6
-NEAR_EDITS = 0.2
+NEAR_EDITS = 0.3
 _END = 0  # hash that stands for the end of a text, which every row reaches
 
 
@@ -88,8 +88,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     keys = ["row", "doc_id", "n_words", "phrase", "label", "base", "n_pairs"]
     diagonals = votes.groupBy(*keys, "start", "span").agg(F.count(F.lit(1)).alias("votes"))
     along = Window.partitionBy("row", "phrase").orderBy("start")
-    near = F.coalesce(F.col("start") - F.lag("start").over(along) <= 2, F.lit(False))
-    beside = F.when(near, F.lag("votes").over(along)).otherwise(0)
+    beside = sum(F.when(F.abs(F.col("start") - near("start").over(along)) <= 2, near("votes").over(along)).otherwise(0)
+                 for near in (F.lag, F.lead))
     likeness = 1 - F.levenshtein("span", "phrase") / F.greatest(F.length("span"), F.length("phrase"))
     exact = F.col("span") == F.col("phrase")
     nearly = (~F.col("base") & (F.col("n_pairs") >= NEAR_WORDS - 1) & (F.col("votes") + F.col("beside") >= NEAR_VOTES * F.col("n_pairs"))

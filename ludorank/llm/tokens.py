@@ -189,6 +189,19 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> Dat
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, as of `encode_texts` and `decode_ids`, in one pass over the texts."""
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _per_worker(Encoder, vocabulary), _per_worker(Decoder, vocabulary)
+        for texts in batches:
+            ids = [x for a, b in slices(texts) for x in encoder.encode(t.as_py() or "" for t in texts.slice(a, b - a))]
+            decoded = pa.array(map(decoder.decode, ids), pa.binary(), size=len(ids))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    coded = F.arrow_udf(code, "ids binary, decoded binary")(F.col(text_col).cast("string"))
+    return docs.select(F.struct("*").alias("_doc"), coded.alias("_coded")).select("_doc.*", "_coded.*")
+
+
 def default_vocabulary() -> str:
     """The multilingual rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -196,7 +209,7 @@ def default_vocabulary() -> str:
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, and digests of the ids and of the bytes decoded from them."""
-    both = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    both = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
