@@ -17,6 +17,8 @@ from ludorank.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in none of the languages that the labelled ones teach."""
+    # Documents can be long; batches of ten thousand, the default, would strain the workers' memory.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     models = language_id.train(docs)
     return language_id.identify(docs, models).where("not language.rejected").select(*docs.columns)
 

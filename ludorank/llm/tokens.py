@@ -7,7 +7,7 @@ negative rank, and texts are not normalised. The best-scored merge is then the
 lowest-ranked one, so the ids are those of the vocabulary's own encoder.
 
 Texts are split by a pattern first and every part is encoded by itself. Parts
-repeat, so each Python worker remembers the ids of the latest ones. Ids are
+repeat, so each task remembers the ids of the latest ones. Ids are
 turned back into bytes by looking up each token.
 """
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import functools
 import itertools
 import os
 import re
@@ -159,19 +158,13 @@ class Decoder:
         return b"".join(self._tokens[np.frombuffer(ids, "<u4")])
 
 
-@functools.cache
-def _per_worker(kind: type, path: str) -> Encoder | Decoder:
-    """One encoder or decoder of a vocabulary for all tasks of a Python worker."""
-    return kind(read_ranks(path))
-
-
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """``docs`` with a binary column ``ids``; a null text is encoded like an empty one, to no ids.
 
     ``vocabulary`` is the path of a rank file that every worker can read.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _per_worker(Encoder, vocabulary)
+        codec = Encoder(read_ranks(vocabulary))
         for texts in batches:
             parts = [codec.encode(t.as_py() or "" for t in texts.slice(a, b - a)) for a, b in slices(texts)]
             yield pa.array([ids for part in parts for ids in part], pa.binary())
@@ -182,7 +175,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with a binary column ``decoded``: the bytes its ids stand for; null has none."""
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _per_worker(Decoder, vocabulary)
+        codec = Decoder(read_ranks(vocabulary))
         for ids in batches:
             yield pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary(), size=len(ids))
 
@@ -192,7 +185,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> Dat
 def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids`` and ``decoded``, as of `encode_texts` and `decode_ids`, in one pass over the texts."""
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = _per_worker(Encoder, vocabulary), _per_worker(Decoder, vocabulary)
+        encoder, decoder = Encoder(ranks := read_ranks(vocabulary)), Decoder(ranks)
         for texts in batches:
             ids = [x for a, b in slices(texts) for x in encoder.encode(t.as_py() or "" for t in texts.slice(a, b - a))]
             decoded = pa.array(map(decoder.decode, ids), pa.binary(), size=len(ids))
