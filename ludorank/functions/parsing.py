@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end with \z, as $ would also match before a final line break.
 # Plain non-negative integer written with ASCII digits only; leading zeros allowed.
-UNSIGNED_DIGITS = r"^[0-9]+$"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
 # Integer with an optional sign.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Finite decimal: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 RATING_MIN = 0.0
 RATING_MAX = 10.0

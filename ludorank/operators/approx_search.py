@@ -78,7 +78,8 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
     users = model.user_factors.select("id", "features").mapInPandas(
         best_cluster, "id int, features array<float>, best int")
     # Reviewers wanting the same clusters end up in the same Arrow batches.
-    ordered = users.repartitionByRange("best").sortWithinPartitions("best")
+    # The id splits a cluster that many reviewers prefer over several tasks.
+    ordered = users.repartitionByRange("best", "id").sortWithinPartitions("best", "id")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         d = bc.value
@@ -111,7 +112,7 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
                 s = (u @ d["vecs"][rows].T + d["offset"]).astype(np.float32)
                 all_s = np.concatenate([best_s, s], axis=1)
                 all_c = np.concatenate([best_c, np.broadcast_to(d["ids"][rows], s.shape)], axis=1)
-                best_s, best_c = keep_best(all_s, all_c, want) if all_s.shape[1] > want else (all_s, all_c)
+                best_s, best_c = keep_best(all_s, all_c, min(want, all_s.shape[1]))
             n = best_s.shape[1]
             yield pd.DataFrame({"user_id": np.repeat(b["id"].to_numpy(), n).astype(np.int32),
                                 "rank": np.tile(np.arange(1, n + 1), len(b)).astype(np.int32),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorank.operators.training import train_als
-from ludorank.session import join_path, scratch_path
+from ludorank.session import input_version, join_path, scratch_path
 from ludorank.sources.feed import parse_rating_lines
 from ludorank.sources.tables import read_table, table_path
 from ludorank.streaming import feed as fs
@@ -76,7 +76,7 @@ def _feed_path(data_dir: str) -> str:
 
 def ingest(spark: SparkSession, data_dir: str) -> str:
     """Run the ingest streams over the feed; return the output root (ratings, quarantine)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, _feed_path(data_dir)))
     if key not in _INGESTED:
         root = scratch_path(spark, "feed")
         queries = fs.start_ingest(fs.read_feed_stream(spark, _feed_path(data_dir)),

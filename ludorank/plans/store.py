@@ -15,7 +15,7 @@ from ludorank.operators.catalog import item_catalog, user_table
 from ludorank.operators.factors import FactorModel
 from ludorank.operators.training import train_als
 from ludorank.plans.prepare import prepare_reviews
-from ludorank.session import join_path, path_exists, scratch_path
+from ludorank.session import input_version, join_path, path_exists, scratch_path
 from ludorank.sources.reviews import read_review_rows
 from ludorank.sources.tables import table_path, write_parquet_audited
 
@@ -84,16 +84,21 @@ def build_review_store(raw: DataFrame, root: str, overwrite: bool = False) -> Re
     return ReviewStore(root, prepared.reviews, prepared.report, overwrite)
 
 
-_OPEN: dict[tuple[str, str], ReviewStore] = {}
+_OPEN: dict[tuple, ReviewStore] = {}
+
+
+def _store_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names the application and the state of the folder's reviews, so replaced data is read anew."""
+    return spark.sparkContext.applicationId, data_dir, input_version(spark, table_path(data_dir, "review_rows"))
 
 
 def open_store(spark: SparkSession, data_dir: str) -> ReviewStore:
     """The store built from ``data_dir``'s review_rows in this application.
 
-    Built once per application and data folder under the shared checkpoint
+    Built once per application and state of the input files under the shared checkpoint
     folder, then reused by every query of the session.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _store_key(spark, data_dir)
     if key not in _OPEN:
         _OPEN[key] = new_store(spark, data_dir)
     return _OPEN[key]
@@ -104,7 +109,7 @@ def new_store(spark: SparkSession, data_dir: str) -> ReviewStore:
     application reuse it unless one was already open for that folder."""
     raw = read_review_rows(spark, table_path(data_dir, "review_rows"))
     store = build_review_store(raw, scratch_path(spark, "store"))
-    _OPEN.setdefault((spark.sparkContext.applicationId, data_dir), store)
+    _OPEN.setdefault(_store_key(spark, data_dir), store)
     return store
 
 

@@ -2,8 +2,8 @@
 
 A line is well formed when it has exactly four '::'-separated fields, the
 first two ASCII digit strings within 32-bit range, the third a decimal from
-0 to 10 inclusive, the fourth a digit string of epoch seconds, and nothing
-else: no spaces, no trailing carriage return. The pattern ends with ``\\z``
+0 to 10 inclusive, the fourth a digit string of epoch seconds up to the end of
+the year 9999, and nothing else: no spaces, no trailing carriage return. The pattern ends with ``\\z``
 because Java's ``$`` would also match before a final line terminator.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEED_LINE = r"^([0-9]+)::([0-9]+)::([0-9]+(?:\.[0-9]+)?)::([0-9]+)\z"
+LAST_SECOND = 253_402_300_799  # 9999-12-31T23:59:59Z, the last one a timestamp column can show
 PARSED_COLUMNS = ["feed_seq", "received_at", "account_id", "game_id", "rating", "event_time"]
 
 
@@ -30,7 +31,7 @@ def with_parsed_line(feed: DataFrame) -> DataFrame:
     parsed = (feed.withColumn("account_id", account).withColumn("game_id", game)
               .withColumn("rating", rating).withColumn("_secs", seconds))
     ok = (shaped & F.col("account_id").isNotNull() & F.col("game_id").isNotNull()
-          & F.col("rating").between(0.0, 10.0) & F.col("_secs").isNotNull())
+          & F.col("rating").between(0.0, 10.0) & (F.col("_secs") <= LAST_SECOND))
     return (parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
             .withColumn("event_time", F.when(F.col("well_formed"), F.timestamp_seconds("_secs")))
             .drop("_secs"))
