@@ -123,3 +123,17 @@ def repeated_pairs_report(reviews: DataFrame) -> DataFrame:
                  F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
                  F.avg("rating").alias("mean_rating"))
             .where(F.col("times") >= 2))
+
+
+def weekly_rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per game and week (Monday to Sunday, UTC): count and mean of ratings, and the mean's change.
+
+    The change is null unless the game has ratings in the week directly before.
+    """
+    day = F.floor(F.unix_seconds("event_time") / 86400).cast("int")
+    monday = (day - F.pmod(day + 3, F.lit(7))).cast("int")  # day 0 was a Thursday
+    weeks = (ratings.groupBy("game_id", F.date_from_unix_date(monday).alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
+    past = Window.partitionBy("game_id").orderBy("week_start")
+    follows = F.date_add(F.lag("week_start").over(past), 7) == F.col("week_start")
+    return weeks.withColumn("change", F.when(follows, F.col("mean_rating") - F.lag("mean_rating").over(past)))

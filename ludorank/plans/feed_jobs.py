@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorank.operators.training import train_als
+from ludorank.operators.profiling import weekly_rating_drift
 from ludorank.session import input_version, join_path, scratch_path
 from ludorank.sources.feed import parse_rating_lines
 from ludorank.sources.tables import read_table, table_path
@@ -162,3 +163,8 @@ def stream_incremental_model_update_job(spark: SparkSession, data_dir: str) -> D
     deliveries = fs.read_feed_stream(spark, _feed_path(data_dir))
     fs.run_to_end([start_incremental_updates(deliveries, factors, join_path(root, "checkpoint"))])
     return factors.model(spark).factor_rows()
+
+
+def game_weekly_rating_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean rating of each game in the feed and its change from the week before."""
+    return weekly_rating_drift(_ingested_rows(spark, data_dir))

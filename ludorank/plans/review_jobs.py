@@ -455,3 +455,8 @@ def audit_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean reviews and compare written and reread counts."""
     audit = write_parquet_audited(_store(spark, data_dir).reviews, scratch_path(spark, "audit"))
     return audit_frame(spark, audit.written_rows, audit.reread_rows)
+
+
+def drop_incomplete_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed review rows that have a reviewer name, a game id and a rating."""
+    return cleaning.drop_incomplete(read_reviews_typed_job(spark, data_dir), ["user_name", "game_id", "rating"])

@@ -7,6 +7,7 @@ import pytest
 from ludorank.functions.parsing import parse_rating, parse_unsigned_int
 from ludorank.operators.cleaning import drop_incomplete
 from ludorank.operators.directory import search_users_contains
+from ludorank.operators.profiling import weekly_rating_drift
 from ludorank.plans.store import open_store
 from ludorank.sources.feed import parse_rating_lines
 from ludorank.streaming import feed as fs
@@ -73,3 +74,11 @@ def test_drop_incomplete(spark):
     rows = [("a", 1, 5.0), (None, 1, 5.0), ("a", None, 5.0), ("a", 1, None)]
     df = spark.createDataFrame(rows, "user_name string, game_id int, rating double")
     assert drop_incomplete(df, df.columns).count() == 1
+
+
+def test_weekly_drift_skips_gaps_and_crosses_the_year(spark):
+    days = ["2026-12-27", "2026-12-28", "2027-01-03", "2027-01-04", "2027-01-18"]
+    rows = [(1, dt.datetime.fromisoformat(d + "T23:59:59+00:00"), float(k)) for k, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "game_id int, event_time timestamp, rating double")
+    got = {str(r.week_start): (r.ratings, r.mean_rating, r.change) for r in weekly_rating_drift(df).collect()}
+    assert got == {"2026-12-21": (1, 0.0, None), "2026-12-28": (2, 1.5, 1.5), "2027-01-04": (1, 3.0, 1.5), "2027-01-18": (1, 4.0, None)}
