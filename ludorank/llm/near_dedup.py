@@ -13,10 +13,13 @@ everything reachable over links, and its smallest document id names it.
 3. Every node is compared with the smallest node it shares a band key with,
    which joins most groups at a cost linear in their size.
 4. Band keys whose nodes are still in different groups are compared pairwise
-   inside tasks, by signature, in blocks of bounded size. Only pairs of
-   different groups whose estimated similarity is within four standard
-   deviations of the threshold leave the task.
-5. Each link is confirmed on the two full sets.
+   inside tasks, by signature, in blocks of bounded size. A pair of different
+   groups is of interest if its estimated similarity is within four standard
+   deviations of the threshold. At first each node leaves with its closest
+   partner alone, which joins most of what is left of a large group.
+5. The comparison is repeated for the groups that are still apart, and now all
+   pairs of interest leave their tasks.
+6. Each link is confirmed on the two full sets.
 
 Ids may be null or repeated and texts null, empty or very long: a document
 without words has the empty set and is linked with nothing, not even with its
@@ -25,7 +28,7 @@ like; a document without an id can link others but never names a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +113,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], ["node", "members"])
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by unit, pairs of nodes of different groups with close signatures."""
+def _all_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by unit, all pairs of nodes of different groups with close signatures."""
+    for rows, cuts in _whole_units(batches):
+        yield _pairs(rows, cuts, closest=False)
+
+
+def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the pairs of `_all_close`, each node's closest in each unit."""
+    for rows, cuts in _whole_units(batches):
+        yield _pairs(rows, cuts, closest=True)
+
+
+def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of one or more whole units, and where each unit begins and ends in them."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -119,33 +134,44 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit = rest.column("unit").to_numpy()
         cuts = np.flatnonzero(unit[1:] != unit[:-1]) + 1
         if len(cuts):
-            yield from _pairs_of_units(rest.slice(0, cuts[-1]), np.concatenate([[0], cuts]))
+            yield rest.slice(0, cuts[-1]), np.concatenate([[0], cuts])
             rest = rest.slice(cuts[-1])
     if rest is not None and len(rest):
-        yield from _pairs_of_units(rest, np.array([0, len(rest)]))
+        yield rest, np.array([0, len(rest)])
 
 
-def _pairs_of_units(rows: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pairs(rows: pa.Table, cuts: np.ndarray, closest: bool) -> pa.RecordBatch:
     rows = rows.combine_chunks()
     node, group, band, block = (rows.column(c).to_numpy() for c in ("node", "comp", "band", "block"))
     samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint8).reshape(len(node), -1)
     keys = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), BANDS)
     size = rows.column("n_shingles").to_numpy()
     cross = rows.column("cross").to_numpy(zero_copy_only=False)
-    left, right = [], []
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    best, partner = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
     for a, b in zip(cuts[:-1], cuts[1:]):
         for i in range(a, b - 1):
             j = np.arange(i + 1, b)
             j = j[(group[j] != group[i]) & (100 * np.minimum(size[j], size[i]) >= SIMILAR_PERCENT * np.maximum(size[j], size[i]))]
             if cross[i]:
                 j = j[block[j] != block[i]]
-            j = j[(samples[j] == samples[i]).sum(axis=1) >= ESTIMATE_FLOOR * samples.shape[1]]
-            # A pair that shares several band keys leaves from the first of them.
-            j = j[(keys[j] == keys[i]).argmax(axis=1) == band[i]]
-            left.append(np.full(len(j), node[i]))
-            right.append(node[j])
-    if left:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+            alike = (samples[j] == samples[i]).sum(axis=1)
+            close = alike >= ESTIMATE_FLOOR * samples.shape[1]
+            j, alike = j[close], alike[close]
+            if closest and len(j):
+                nearer = alike > best[j]
+                best[j[nearer]], partner[j[nearer]] = alike[nearer], i
+                if alike.max() > best[i]:
+                    best[i], partner[i] = alike.max(), j[alike.argmax()]
+            elif len(j):
+                # A pair that shares several band keys leaves from the first of them.
+                j = j[(keys[j] == keys[i]).argmax(axis=1) == band[i]]
+                left.append(np.full(len(j), node[i]))
+                right.append(node[j])
+    if closest:
+        found = np.flatnonzero(best)
+        left, right = [node[found]], [node[partner[found]]]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -158,8 +184,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs that share a band key, aren't in one group yet and have close signatures."""
+def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compare: Callable) -> DataFrame:
+    """What ``compare`` finds among nodes that share a band key and aren't in one group yet."""
     placed = (meetings.join(groups, "node", "left")
               .select("bucket", "node", F.coalesce("root", "node").alias("comp")))
     undecided = (placed.groupBy("bucket")
@@ -173,7 +199,8 @@ def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame) -> Dat
                      F.shiftrightunsigned("bucket", 32).cast("int").alias("band"),
                      F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
     rows = units.join(nodes, "node").repartition("unit").sortWithinPartitions("unit")
-    return rows.mapInArrow(_close_pairs, "a bigint, b bigint").distinct()
+    pairs = rows.mapInArrow(compare, "a bigint, b bigint")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,10 +230,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sets = stage(texts.mapInArrow(_sets, "node bigint, members array<bigint>"), "sets")
 
     stars = meetings.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = stage(_confirmed(stars, sets), "links")
+    groups = components(_confirmed(stars, sets))
     sketches = candidates.select("node", "n_shingles", "bands", "samples")
-    more = stage(_confirmed(_open_pairs(meetings, components(links), sketches), sets), "links")
-    groups = components(links.union(more))
+    for compare in (_closest, _all_close):
+        groups = components(groups.union(_confirmed(_open_pairs(meetings, groups, sketches, compare), sets)))
 
     rooted = copies.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("comp"))
     placed = stage(rows.select("doc_id", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")

@@ -64,6 +64,20 @@ def test_large_blocks_lose_no_pair(spark, monkeypatch):
     test_near_copies_match_brute_force(spark)
 
 
+def test_each_node_leaves_with_its_closest_partner():
+    texts = [t for t in made_up_texts()[:60:6]] + made_up_texts()[:60]
+    values, bounds = shingle_sets(pa.array(texts))
+    samples, n = near_dedup.signatures(values, bounds), len(texts)
+    unit = pa.table({"node": range(n), "comp": range(n), "block": [0] * n, "cross": [False] * n, "band": [0] * n, "unit": [1] * n,
+                     "n_shingles": bounds[1:] - bounds[:-1], "bands": pa.array([[0] * near_dedup.BANDS] * n, pa.list_(pa.int32())),
+                     "samples": [x.astype("uint8").tobytes() for x in samples]}).to_batches()
+    every = {(r["a"], r["b"]) for part in near_dedup._all_close(unit) for r in part.to_pylist()}
+    nearest = [(r["a"], r["b"]) for part in near_dedup._closest(unit) for r in part.to_pylist()]
+    assert len(nearest) <= n < len(every)
+    assert {tuple(sorted(p)) for p in nearest} <= every
+    assert {a for a, _ in nearest} == {x for pair in every for x in pair}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (7, 7), (None, 3)], "a bigint, b bigint")
     assert {r.node: r.root for r in components(links).collect()} == {i: 0 for i in range(1, 41)} | {91: 90}
