@@ -120,6 +120,12 @@ class FactorModel:
         return (self.user_factors.select(F.lit("user").alias("side"), "id", "features")
                 .unionByName(self.item_factors.select(F.lit("item").alias("side"), "id", "features")))
 
+    def same_factors(self, other: "FactorModel") -> bool:
+        """Whether both models have the same vectors for the same ids."""
+        theirs = other.factor_rows().withColumnRenamed("features", "theirs")
+        both = self.factor_rows().join(theirs, ["side", "id"], "full")
+        return both.where(~F.col("features").eqNullSafe(F.col("theirs"))).isEmpty()
+
     # ---- persistence --------------------------------------------------
     def save(self, path: str, overwrite: bool = False) -> None:
         """Write the model folder: metadata, user_factors, item_factors.

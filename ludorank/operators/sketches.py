@@ -3,28 +3,19 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
   sketches merge map-side; pairs are counted through a 64-bit hash of the key.
 * Per-game quantiles use ``percentile_approx`` (a mergeable quantile sketch).
-* Heavy hitters use the Misra-Gries summary with k counters, which is
-  mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): every task
-  keeps at most k counters over its rows and emits them with the total
-  amount it decremented; the partial summaries are summed per key and
-  reduced once more. If D is the total decremented, each surviving counter
-  c satisfies true - D <= c <= true and (k+1) * D <= rows, so c + D is an
-  upper estimate that is at most rows / (k+1) too high.
+* Heavy hitters use ``approx_top_k``, whose frequent-items sketches of fixed
+  size merge map-side as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorank.session import scratch_path
-
 RELATIVE_SD = 0.01
 QUANTILE_ACCURACY = 10_000
+# Estimates are too high by at most 3.5 / TRACKED_KEYS of all rows.
+TRACKED_KEYS = 10_000
 
 
 def approx_dataset_counts(reviews: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
@@ -45,54 +36,15 @@ def approx_rating_quartiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURAC
                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
 
 
-def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(np.partition(counts.to_numpy(), len(counts) - (k + 1))[len(counts) - (k + 1)])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 199, min_share: float = 0.01) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys whose estimated count exceeds ``min_share`` of all rows, with estimates.
 
-    Every key holding more than ``min_share`` of the rows is returned; a
-    returned key holds more than ``min_share - 1/(k+1)`` of them. est_count is
-    never below the true count and at most rows / (k+1) above it. Memory per
-    task is k counters plus one Arrow batch.
+    Every key holding more than ``min_share`` of the rows is returned.
+    est_count is never below the true count. Null keys count as rows only.
     """
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, kind string, n bigint"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        cut_total, rows = 0, 0
-        for b in batches:
-            vals = b[key].dropna()
-            rows += len(b)
-            counts = counts.add(vals.value_counts(), fill_value=0).astype("int64")
-            counts, cut = _reduce(counts, k)
-            cut_total += cut
-        out = pd.DataFrame({key: counts.index.to_numpy(), "kind": "count",
-                            "n": counts.to_numpy(dtype="int64")})
-        extra = pd.DataFrame({key: [None, None], "kind": ["cut", "rows"], "n": [cut_total, rows]})
-        yield pd.concat([out, extra], ignore_index=True)
-
-    spark = df.sparkSession
-    path = scratch_path(spark, "heavy-hitters")
-    # Summed partial summaries (at most k + 2 rows per task), written once to
-    # the shared folder and read by the three small steps below.
-    (df.select(key).mapInPandas(summarise, schema)
-     .groupBy(key, "kind").agg(F.sum("n").alias("n")).write.parquet(path))
-    merged = spark.read.parquet(path)
-    totals = merged.where(F.col("kind") != "count").groupBy("kind").agg(F.sum("n")).collect()
-    tot = {r[0]: int(r[1]) for r in totals}
-    counts = merged.where(F.col("kind") == "count")
-    # The (k+1)-th largest merged counter; a top-(k+1) is a bounded, map-side-limited sort.
-    top = counts.orderBy(F.desc("n")).limit(k + 1).select("n").collect()
-    cut = int(top[k][0]) if len(top) > k else 0
-    slack = tot.get("cut", 0) + cut
-    threshold = min_share * tot.get("rows", 0)
-    return (counts.where(F.col("n") > cut)
-            .select(key, (F.col("n") - F.lit(cut) + F.lit(slack)).alias("est_count"))
-            .where(F.col("est_count") > F.lit(threshold)))
+    most = int(1 / min_share) + 1
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {TRACKED_KEYS})")
+    return (df.agg(F.count(F.lit(1)).alias("rows"), top.alias("top"))
+            .select("rows", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") > F.lit(min_share) * F.col("rows")))
+            .select(F.col("item").alias(key), F.col("count").alias("est_count")))

@@ -23,5 +23,5 @@ def approx_game_rating_quantiles_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_most_reviewed_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games holding over 1% of clean reviews, from a mergeable 199-counter summary."""
-    return sketches.heavy_hitters(open_store(spark, data_dir).reviews, "game_id", k=199, min_share=0.01)
+    """Games holding over 1% of clean reviews, from a frequent-items sketch."""
+    return sketches.heavy_hitters(open_store(spark, data_dir).reviews, "game_id", min_share=0.01)

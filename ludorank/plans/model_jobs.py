@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from ludorank.operators.evaluation import (evaluate_holdout, holdout_frame,
                                            holdout_rmse_by_activity, split_ratings, tune_model)
 from ludorank.operators.evaluation import cross_validate as cross_validate_grid
-from ludorank.operators.factors import FactorModel
-from ludorank.operators.recommend import recommend_eligible_for_all_users, recommend_for_user
+from ludorank.operators.recommend import (recommend_eligible_for_all_users, recommend_for_all_items,
+                                          recommend_for_all_users, recommend_for_user, score_pairs)
 from ludorank.operators.training import convergence_trace
+from ludorank.plans.serving import serve_rec_requests
 from ludorank.plans.store import build_store, open_store
 from ludorank.session import scratch_path
-from ludorank.sources.reviews import read_review_rows
-from ludorank.sources.tables import table_path
+from ludorank.sources.reviews import raw_reviews
+from ludorank.sources.tables import read_table
 
 # Block count for the fits of these jobs: None follows the cluster's default
 # parallelism, so every half-step uses all cores. Set a number to make fits
@@ -32,25 +33,12 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_store(spark, data_dir).reviews
 
 
-def _scores_match(a: FactorModel, b: FactorModel, pairs: DataFrame) -> bool:
-    left = a.transform(pairs).withColumnRenamed("prediction", "p1")
-    right = b.transform(pairs).withColumnRenamed("prediction", "p2")
-    keyed = left.join(right, ["user_id", "game_id"])
-    return keyed.where(~F.col("p1").eqNullSafe(F.col("p2"))).limit(1).count() == 0
-
-
 def train_rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit rank-10 ALS on every clean review, save it, reload it, return its vectors."""
-    store = open_store(spark, data_dir)
-    triples = store.reviews.select("user_id", "game_id", "rating")
-    model = store.model(num_blocks=NUM_BLOCKS)
-    path = scratch_path(spark, "model")
-    model.save(path)
-    reloaded = FactorModel.load(spark, path)
-    pairs = triples.select("user_id", "game_id").distinct()
-    if not _scores_match(model, reloaded, pairs):
-        raise RuntimeError("reloaded model scores differently")
-    return reloaded.factor_rows()
+    """Fit rank-10 ALS on every clean review, store it, and return its vectors as read back.
+
+    The store compares the saved vectors with the fitted ones.
+    """
+    return open_store(spark, data_dir).model(num_blocks=NUM_BLOCKS).factor_rows()
 
 
 def holdout_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +74,13 @@ def cross_validate_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the grid winner, refit it on the training side, keep it, report its test RMSE."""
-    tuned, _ = tune_model(_reviews(spark, data_dir), num_blocks=NUM_BLOCKS)
-    tuned.model.save(scratch_path(spark, "tuned-model"))
+    """Pick the grid winner, refit it on the training side, keep it, report its test RMSE.
+
+    The refit model is served as ``tuned_model`` of the folder's store.
+    """
+    store = open_store(spark, data_dir)
+    tuned, _ = tune_model(store.reviews, num_blocks=NUM_BLOCKS)
+    store.keep_tuned(tuned.model)
     return spark.createDataFrame([(tuned.rank, tuned.reg_param, tuned.cv_rmse, tuned.test_rmse)],
                                  "rank int, reg_param double, cv_rmse double, test_rmse double")
 
@@ -105,18 +97,38 @@ def recommend_with_trained_model_job(spark: SparkSession, data_dir: str) -> Data
     return recommend_eligible_for_all_users(store.model(num_blocks=NUM_BLOCKS), store.items, store.reviews)
 
 
+def serve_rec_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged recommendation request, answered under the model trained on all reviews."""
+    store = open_store(spark, data_dir)
+    return serve_rec_requests(store.model(num_blocks=NUM_BLOCKS), store.items, store.reviews, store.users,
+                              read_table(spark, data_dir, "rec_requests"))
+
+
+def score_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model's prediction for every score request; unknown reviewers and games are dropped."""
+    return score_pairs(open_store(spark, data_dir).model(num_blocks=NUM_BLOCKS), read_table(spark, data_dir, "score_requests"))
+
+
+def recommend_for_all_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 games for every reviewer under the trained model."""
+    return recommend_for_all_users(open_store(spark, data_dir).model(num_blocks=NUM_BLOCKS), 10)
+
+
+def recommend_for_all_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 reviewers for every game under the trained model."""
+    return recommend_for_all_items(open_store(spark, data_dir).model(num_blocks=NUM_BLOCKS), 10)
+
+
 def build_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build reviews, items, users and model under a fresh root; return stored row counts."""
-    raw = read_review_rows(spark, table_path(data_dir, "review_rows"))
-    return build_store(raw, scratch_path(spark, "store-build"), num_blocks=NUM_BLOCKS)
+    return build_store(raw_reviews(spark, data_dir),scratch_path(spark, "store-build"), num_blocks=NUM_BLOCKS)
 
 
 def refit_with_tuned_params_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune on the split, then rebuild the whole store with a model fit on all reviews."""
     tuned, _ = tune_model(_reviews(spark, data_dir), num_blocks=NUM_BLOCKS)
-    raw = read_review_rows(spark, table_path(data_dir, "review_rows"))
     root = scratch_path(spark, "store-tuned")
-    counts = build_store(raw, root, rank=tuned.rank, reg_param=tuned.reg_param, num_blocks=NUM_BLOCKS)
+    counts = build_store(raw_reviews(spark, data_dir), root, rank=tuned.rank, reg_param=tuned.reg_param, num_blocks=NUM_BLOCKS)
     return counts.select("table_name", "row_count",
                          F.lit(tuned.rank).alias("rank"), F.lit(tuned.reg_param).alias("reg_param"),
                          F.lit(root).alias("store_root"))

@@ -20,9 +20,9 @@ from ludorank.operators.recommend import unrated_candidates, user_candidates, us
 from ludorank.plans.prepare import index_game_names
 from ludorank.plans.store import ReviewStore, new_store, open_store
 from ludorank.session import scratch_path
-from ludorank.sources.reviews import (CLEAN_REVIEW_DDL, read_csv_typed, read_review_rows,
+from ludorank.sources.reviews import (CLEAN_REVIEW_DDL, read_csv_typed, raw_reviews,
                                       read_reviews_typed, write_csv)
-from ludorank.sources.tables import audit_frame, read_table, table_path, write_parquet_audited
+from ludorank.sources.tables import audit_frame, read_table, write_parquet_audited
 
 # ---------------------------------------------------------------- results stated in SQL
 CLEAN_REVIEWS_CTE = r"""
@@ -212,7 +212,7 @@ SELECT count(*) AS written_rows, count(*) AS reread_rows, true AS matches FROM r
 
 # ---------------------------------------------------------------- helpers
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_review_rows(spark, table_path(data_dir, "review_rows"))
+    return raw_reviews(spark, data_dir)
 
 
 def _store(spark: SparkSession, data_dir: str) -> ReviewStore:

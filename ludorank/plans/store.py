@@ -16,8 +16,8 @@ from ludorank.operators.factors import FactorModel
 from ludorank.operators.training import train_als
 from ludorank.plans.prepare import prepare_reviews
 from ludorank.session import input_version, join_path, path_exists, scratch_path
-from ludorank.sources.reviews import read_review_rows
-from ludorank.sources.tables import table_path, write_parquet_audited
+from ludorank.sources.reviews import find_review_rows, raw_reviews
+from ludorank.sources.tables import write_parquet_audited
 
 
 def _check(audit, what: str) -> DataFrame:
@@ -74,9 +74,34 @@ class ReviewStore:
             models = sum(1 for k in self._tables if k.startswith("model:"))
             path = join_path(self.root, "model" if models == 0 else f"model-{models + 1}")
             fitted.save(path, overwrite=self.overwrite)
-            self._tables[key] = FactorModel.load(self.reviews.sparkSession, path)
+            stored = FactorModel.load(self.reviews.sparkSession, path)
+            if not fitted.same_factors(stored):
+                raise RuntimeError(f"the model stored in {path} differs from the fitted one")
+            self._tables[key] = stored
         return self._tables[key]
 
+    def _tuned_paths(self) -> tuple[list[str], str]:
+        """Where tuned models are, oldest first, and where the next one goes."""
+        found, path = [], join_path(self.root, "tuned-model")
+        while path_exists(self.reviews.sparkSession, path):
+            found.append(path)
+            path = join_path(self.root, f"tuned-model-{len(found) + 1}")
+        return found, path
+
+    def keep_tuned(self, model: FactorModel) -> str:
+        """Save a tuned model under the root, beside earlier ones, and return its path."""
+        _, path = self._tuned_paths()
+        model.save(path)
+        return path
+
+    @property
+    def tuned_model(self) -> FactorModel:
+        """The tuned model saved last."""
+        found, path = self._tuned_paths()
+        if not found:
+            raise FileNotFoundError(f"no tuned model in {path}")
+        return FactorModel.load(self.reviews.sparkSession, found[-1])
+
 
 def build_review_store(raw: DataFrame, root: str, overwrite: bool = False) -> ReviewStore:
     """Clean and store the reviews under ``root``; other tables follow on demand."""
@@ -84,12 +109,26 @@ def build_review_store(raw: DataFrame, root: str, overwrite: bool = False) -> Re
     return ReviewStore(root, prepared.reviews, prepared.report, overwrite)
 
 
+def load_store(spark: SparkSession, root: str) -> ReviewStore:
+    """Open a store that ``build_store`` wrote, in this or an earlier application.
+
+    Nothing is cleaned or trained again: ``model()`` without parameters is the stored model.
+    """
+    reviews = spark.read.parquet(join_path(root, "reviews"))
+    store = ReviewStore(root, reviews, {"rows_kept": reviews.count()})
+    for name in ("items", "users"):
+        table = spark.read.parquet(join_path(root, name))
+        store._tables |= {name: table, f"{name}_rows": table.count()}
+    store._tables["model:[]"] = FactorModel.load(spark, join_path(root, "model"))
+    return store
+
+
 _OPEN: dict[tuple, ReviewStore] = {}
 
 
 def _store_key(spark: SparkSession, data_dir: str) -> tuple:
     """Names the application and the state of the folder's reviews, so replaced data is read anew."""
-    return spark.sparkContext.applicationId, data_dir, input_version(spark, table_path(data_dir, "review_rows"))
+    return spark.sparkContext.applicationId, data_dir, input_version(spark, find_review_rows(spark, data_dir)[0])
 
 
 def open_store(spark: SparkSession, data_dir: str) -> ReviewStore:
@@ -107,8 +146,7 @@ def open_store(spark: SparkSession, data_dir: str) -> ReviewStore:
 def new_store(spark: SparkSession, data_dir: str) -> ReviewStore:
     """Clean ``data_dir``'s review_rows into a fresh store; later queries of the
     application reuse it unless one was already open for that folder."""
-    raw = read_review_rows(spark, table_path(data_dir, "review_rows"))
-    store = build_review_store(raw, scratch_path(spark, "store"))
+    store = build_review_store(raw_reviews(spark, data_dir), scratch_path(spark, "store"))
     _OPEN.setdefault(_store_key(spark, data_dir), store)
     return store
 

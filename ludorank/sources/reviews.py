@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ludorank.functions.parsing import parse_decimal, parse_signed_integral
+from ludorank.session import join_path, path_exists
+from ludorank.sources.tables import table_path
 
 RAW_REVIEW_COLUMNS = ["row_num", "user_name", "rating", "comment", "game_id", "game_name"]
 RAW_REVIEW_SCHEMA = StructType([StructField(c, StringType(), True) for c in RAW_REVIEW_COLUMNS])
@@ -44,8 +46,10 @@ def read_review_rows(spark: SparkSession, path: str, fmt: str = "parquet",
                      multi_line: bool = False) -> DataFrame:
     """Read a raw review export with every column as text.
 
-    ``fmt`` is 'parquet' or 'csv'. CSV headers name the columns; a file whose
-    text holds newlines needs ``multi_line``, which makes each file one task.
+    ``fmt`` is 'parquet' or 'csv'. A CSV header that has all six names orders
+    the columns; under other names they are taken by position. All files of a
+    folder need the same header. A file whose text holds newlines needs
+    ``multi_line``, which makes each file one task.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -53,11 +57,23 @@ def read_review_rows(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "csv":
         opts = _csv_options(multi_line)
         opts.pop("nullValue")  # an external export marks null as an empty field
-        return (spark.read.options(**opts)
-                .schema(RAW_REVIEW_SCHEMA).csv(path))
+        df = spark.read.options(**opts, enforceSchema="false").csv(path)
+        named = set(RAW_REVIEW_COLUMNS) <= set(df.columns)
+        return df.select(*RAW_REVIEW_COLUMNS) if named else df.toDF(*RAW_REVIEW_COLUMNS)
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def find_review_rows(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Path and format of a data folder's review export: review_rows.parquet, or else review_rows.csv."""
+    parquet = table_path(data_dir, "review_rows")
+    return (parquet, "parquet") if path_exists(spark, parquet) else (join_path(data_dir, "review_rows.csv"), "csv")
+
+
+def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review export of a data folder, every column as text."""
+    return read_review_rows(spark, *find_review_rows(spark, data_dir), multi_line=True)
+
+
 def read_reviews_typed(raw: DataFrame) -> DataFrame:
     """Bind the six raw columns by position to a typed schema.
 

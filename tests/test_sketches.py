@@ -21,7 +21,7 @@ def test_heavy_hitters_bounds(spark):
     df = _skewed(spark)
     n = df.count()
     exact = {r["game_id"]: r["c"] for r in df.groupBy("game_id").agg(F.count(F.lit(1)).alias("c")).collect()}
-    got = {r["game_id"]: r["est_count"] for r in heavy_hitters(df, "game_id", k=199, min_share=0.01).collect()}
+    got = {r["game_id"]: r["est_count"] for r in heavy_hitters(df, "game_id", min_share=0.01).collect()}
     for g, c in exact.items():
         if c > 0.01 * n:
             assert g in got
