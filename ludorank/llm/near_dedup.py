@@ -1,14 +1,16 @@
 """Near-duplicate documents by min-max hashing of word shingles.
 
 Two documents are linked when their sets of five-word shingles
-(`ludorank.llm.shingles`) share at least 85% of their union; a group is
-everything reachable over links, and its smallest document id names it.
+(`ludorank.llm.shingles`) share at least `SIMILAR_PERCENT` of their union, or
+another share that the caller sets; a group is everything reachable over links,
+and its smallest document id names it.
 
 1. Each text becomes a signature of 128 permutations of its shingle hashes.
    Both the smallest and the largest value under a permutation are kept, so
    256 unbiased samples of the similarity cost 128 evaluations. Groups of
-   eight samples form 32 band keys; two sets of similarity 0.85 share none of
-   them with probability 4e-5.
+   samples form band keys, as long as two sets just similar enough share none
+   of them with probability `MISSED` at most: 42 keys of six samples for 80%,
+   32 keys of eight for 85%.
 2. Texts with the same set are one node from here on, however many there are.
 3. Every node is compared with the smallest node it shares a band key with,
    which joins most groups at a cost linear in their size.
@@ -40,21 +42,32 @@ from ludorank.llm.shingles import mix, shingle_sets, slices
 from ludorank.llm.staging import small, stage
 from ludorank.sources.tables import read_table
 
-SIMILAR_PERCENT = 85
+SIMILAR_PERCENT = 80
 PERMUTATIONS = 128
-BAND_SAMPLES = 8
-BANDS = 2 * PERMUTATIONS // BAND_SAMPLES
-# Four standard deviations of an estimate from 256 samples below the threshold.
-ESTIMATE_FLOOR = 0.76
+SAMPLES = 2 * PERMUTATIONS
+MISSED = 1e-4
 BLOCK_NODES = 1024
 
 _FACTORS = np.random.Generator(np.random.PCG64(21)).integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 
 
+def band_samples(percent: int) -> int:
+    """The most samples a band key may hold for sets of this similarity to share one, but for `MISSED` of them."""
+    if not 5 <= percent <= 100:
+        raise ValueError(f"the similarity must be from 5 to 100 percent, not {percent}")
+    return max(n for n in range(1, SAMPLES + 1) if (1 - (percent / 100) ** n) ** (SAMPLES // n) <= MISSED)
+
+
+def estimate_floor(percent: int) -> float:
+    """Four standard deviations of an estimate from all samples below this similarity."""
+    similar = percent / 100
+    return similar - 4 * (similar * (1 - similar) / SAMPLES) ** 0.5
+
+
 def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Smallest and largest value of each set under each permutation; zeros for empty sets."""
     full = np.diff(bounds) > 0
-    out = np.zeros((len(bounds) - 1, 2 * PERMUTATIONS), dtype=np.uint32)
+    out = np.zeros((len(bounds) - 1, SAMPLES), dtype=np.uint32)
     if full.any():
         short, at = (values >> np.uint64(32)).astype(np.uint32), bounds[:-1][full]
         for k, factor in enumerate(_FACTORS):
@@ -64,11 +77,12 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 32-bit key for each group of samples."""
-    groups = signature.astype(np.uint64).reshape(len(signature), BANDS, BAND_SAMPLES)
+def band_keys(signature: np.ndarray, length: int) -> np.ndarray:
+    """One 32-bit key for each group of ``length`` samples."""
+    bands = SAMPLES // length
+    groups = signature[:, :bands * length].astype(np.uint64).reshape(len(signature), bands, length)
     key = np.zeros(groups.shape[:2], dtype=np.uint64)
-    for k in range(BAND_SAMPLES):
+    for k in range(length):
         key = mix(key + groups[:, :, k])
     return (key >> np.uint64(32)).astype(np.uint32)
 
@@ -87,18 +101,18 @@ _SKETCH = ("row bigint, doc_id bigint, text_hash bigint, n_shingles bigint, set_
            "bands array<int>, samples binary")
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text")
         for a, b in slices(texts):
             values, bounds = shingle_sets(texts.slice(a, b - a))
             signature = signatures(values, bounds)
-            bands = band_keys(signature).view(np.int32)
+            bands = band_keys(signature, length).view(np.int32)
             part = batch.slice(a, b - a)
             yield pa.RecordBatch.from_arrays([
                 part.column("row"), part.column("doc_id"), part.column("text_hash"),
                 pa.array(np.diff(bounds)), pa.array(_set_keys(values, bounds), pa.binary()),
-                pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
+                pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32), bands.ravel()),
                 pa.array([x.tobytes() for x in signature.astype(np.uint8)], pa.binary()),
             ], ["row", "doc_id", "text_hash", "n_shingles", "set_key", "bands", "samples"])
 
@@ -113,16 +127,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], ["node", "members"])
 
 
-def _all_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """From rows sorted by unit, all pairs of nodes of different groups with close signatures."""
     for rows, cuts in _whole_units(batches):
-        yield _pairs(rows, cuts, closest=False)
+        yield _pairs(rows, cuts, percent, closest=False)
 
 
-def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _closest(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Of the pairs of `_all_close`, each node's closest in each unit."""
     for rows, cuts in _whole_units(batches):
-        yield _pairs(rows, cuts, closest=True)
+        yield _pairs(rows, cuts, percent, closest=True)
 
 
 def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -140,23 +154,23 @@ def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield rest, np.array([0, len(rest)])
 
 
-def _pairs(rows: pa.Table, cuts: np.ndarray, closest: bool) -> pa.RecordBatch:
+def _pairs(rows: pa.Table, cuts: np.ndarray, percent: int, closest: bool) -> pa.RecordBatch:
     rows = rows.combine_chunks()
     node, group, band, block = (rows.column(c).to_numpy() for c in ("node", "comp", "band", "block"))
     samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint8).reshape(len(node), -1)
-    keys = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), BANDS)
-    size = rows.column("n_shingles").to_numpy()
+    keys = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+    size, least = rows.column("n_shingles").to_numpy(), estimate_floor(percent) * samples.shape[1]
     cross = rows.column("cross").to_numpy(zero_copy_only=False)
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     best, partner = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
     for a, b in zip(cuts[:-1], cuts[1:]):
         for i in range(a, b - 1):
             j = np.arange(i + 1, b)
-            j = j[(group[j] != group[i]) & (100 * np.minimum(size[j], size[i]) >= SIMILAR_PERCENT * np.maximum(size[j], size[i]))]
+            j = j[(group[j] != group[i]) & (100 * np.minimum(size[j], size[i]) >= percent * np.maximum(size[j], size[i]))]
             if cross[i]:
                 j = j[block[j] != block[i]]
             alike = (samples[j] == samples[i]).sum(axis=1)
-            close = alike >= ESTIMATE_FLOOR * samples.shape[1]
+            close = alike >= least
             j, alike = j[close], alike[close]
             if closest and len(j):
                 nearer = alike > best[j]
@@ -174,17 +188,17 @@ def _pairs(rows: pa.Table, cuts: np.ndarray, closest: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     one, two = (sets.select(F.col("node").alias(x), F.col("members").alias(f"of_{x}")) for x in ("a", "b"))
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     return (pairs.join(one, "a").join(two, "b")
             .select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-            .where(100 * F.col("shared") >= SIMILAR_PERCENT * (F.col("sizes") - F.col("shared")))
+            .where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared")))
             .select("a", "b"))
 
 
-def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compare: Callable) -> DataFrame:
+def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compare: Callable, percent: int) -> DataFrame:
     """What ``compare`` finds among nodes that share a band key and aren't in one group yet."""
     placed = (meetings.join(groups, "node", "left")
               .select("bucket", "node", F.coalesce("root", "node").alias("comp")))
@@ -199,20 +213,22 @@ def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compar
                      F.shiftrightunsigned("bucket", 32).cast("int").alias("band"),
                      F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
     rows = units.join(nodes, "node").repartition("unit").sortWithinPartitions("unit")
-    pairs = rows.mapInArrow(compare, "a bigint, b bigint")
+    pairs = rows.mapInArrow(lambda batches: compare(batches, percent), "a bigint, b bigint")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
+    Two texts are linked from a similarity of ``similar_percent`` on.
     ``component_id`` is the smallest id of the document's group, ``kept``
     whether it is the document's own; a document without words is its own
     group. Rows that repeat an id get the same answer each.
     """
+    length = band_samples(similar_percent)
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     hashed = own.withColumn("text_hash", F.xxhash64("text"))
-    rows = stage(hashed.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_sketch, _SKETCH), "sketches")
+    rows = stage(hashed.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda batches: _sketch(batches, length), _SKETCH), "sketches")
     copies = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"))
     nodes = rows.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
 
@@ -230,10 +246,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sets = stage(texts.mapInArrow(_sets, "node bigint, members array<bigint>"), "sets")
 
     stars = meetings.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    groups = components(_confirmed(stars, sets))
+    groups = components(_confirmed(stars, sets, similar_percent))
     sketches = candidates.select("node", "n_shingles", "bands", "samples")
     for compare in (_closest, _all_close):
-        groups = components(groups.union(_confirmed(_open_pairs(meetings, groups, sketches, compare), sets)))
+        pairs = _open_pairs(meetings, groups, sketches, compare, similar_percent)
+        groups = components(groups.union(_confirmed(pairs, sets, similar_percent)))
 
     rooted = copies.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("comp"))
     placed = stage(rows.select("doc_id", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")
@@ -246,16 +263,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents with one left of each near-duplicate group, columns as they were.
 
     Rows without an id can't be told apart and stay. Of rows that repeat an id, one stays.
     """
-    going = stage(near_copies(docs, id_col, text_col).where("not kept and doc_id is not null")
+    going = stage(near_copies(docs, id_col, text_col, similar_percent).where("not kept and doc_id is not null")
                   .select(F.col("doc_id").alias(id_col)).distinct(), "copies")
     return docs.join(small(going), id_col, "left_anti").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of the whole ``documents`` table."""
-    return near_copies(read_table(spark, data_dir, "documents"))
+    """Near-duplicate groups of the whole ``documents`` table, from a similarity of 85% on."""
+    return near_copies(read_table(spark, data_dir, "documents"), similar_percent=85)

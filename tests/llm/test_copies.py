@@ -42,26 +42,44 @@ def test_shingle_sets_match_plain_python():
     assert [b - a for a, b in zip(bounds, bounds[1:])] == [len(shingles(t)) for t in texts]
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_brute_force(spark, percent):
     texts = made_up_texts()
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     docs = spark.createDataFrame([(i, t, None, "x", i) for i, t in enumerate(texts)], DOCS)
-    got = {r.doc_id: r for r in near_dedup.near_copies(docs).collect()}
+    got = {r.doc_id: r for r in near_dedup.near_copies(docs, similar_percent=percent).collect()}
     assert {i: r.component_id for i, r in got.items()} == dict(enumerate(group))
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in got.items())
-    left = near_dedup.drop_near_copies(docs)
+    left = near_dedup.drop_near_copies(docs, similar_percent=percent)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(group))
 
 
 def test_large_blocks_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_NODES", 4)
-    test_near_copies_match_brute_force(spark)
+    test_near_copies_match_brute_force(spark, 85)
+
+
+def test_copies_from_80_percent_on_go_unless_told_otherwise(spark, scratch):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:50] + ["x"] + words[51:80] + ["y"] + words[81:])]
+    a, b = map(shingles, texts)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(i, t, None, "x", i) for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert [r.doc_id for r in near_dedup.drop_near_copies(docs).collect()] == [0]
+    assert all(r.kept for r in near_dedup.near_copies_job(spark, scratch).collect())
+
+
+@pytest.mark.parametrize("percent", [0.8, 0, 101])
+def test_similarities_out_of_range_are_refused(percent):
+    with pytest.raises(ValueError, match="from 5 to 100"):
+        near_dedup.band_samples(percent)
 
 
 def test_each_node_leaves_with_its_closest_partner():
@@ -69,10 +87,10 @@ def test_each_node_leaves_with_its_closest_partner():
     values, bounds = shingle_sets(pa.array(texts))
     samples, n = near_dedup.signatures(values, bounds), len(texts)
     unit = pa.table({"node": range(n), "comp": range(n), "block": [0] * n, "cross": [False] * n, "band": [0] * n, "unit": [1] * n,
-                     "n_shingles": bounds[1:] - bounds[:-1], "bands": pa.array([[0] * near_dedup.BANDS] * n, pa.list_(pa.int32())),
+                     "n_shingles": bounds[1:] - bounds[:-1], "bands": pa.array([[0] * 32] * n, pa.list_(pa.int32())),
                      "samples": [x.astype("uint8").tobytes() for x in samples]}).to_batches()
-    every = {(r["a"], r["b"]) for part in near_dedup._all_close(unit) for r in part.to_pylist()}
-    nearest = [(r["a"], r["b"]) for part in near_dedup._closest(unit) for r in part.to_pylist()]
+    every = {(r["a"], r["b"]) for part in near_dedup._all_close(unit, 85) for r in part.to_pylist()}
+    nearest = [(r["a"], r["b"]) for part in near_dedup._closest(unit, 85) for r in part.to_pylist()]
     assert len(nearest) <= n < len(every)
     assert {tuple(sorted(p)) for p in nearest} <= every
     assert {a for a, _ in nearest} == {x for pair in every for x in pair}
