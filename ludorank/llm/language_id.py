@@ -34,8 +34,10 @@ ORDER = 4
 DOCS_PER_LANGUAGE = 1000
 DISCOUNT = 0.75
 # Rejected: cross-entropy above this many times that of the hundredth part of
-# known texts that fit their own language's model worst.
-SLACK = 2.0
+# known texts that fit their own language's model worst. With one of four
+# languages left unlearned, 1.5 rejects at least 98.9% of its texts and at most
+# 0.4% of the known ones; 2.0 rejects only 0.3% of English texts, 2.6% of German.
+SLACK = 1.5
 # The score is the posterior after as many characters of evidence.
 EVIDENCE_CHARS = 20
 UNKNOWN = "und"

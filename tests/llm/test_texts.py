@@ -92,6 +92,14 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert got[4].rejected and got[5].lang == "en" and 0 < got[5].score <= 1
 
 
+@pytest.mark.parametrize("lang", ["de", "en"])
+def test_unlearned_languages_of_the_same_alphabet_are_rejected(spark, data_root, lang):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    models = language_id.train(docs.where(F.col("lang") != lang))
+    found = language_id.identify(docs.where(F.col("lang") == lang), models)
+    assert found.agg(F.avg(F.col("language.rejected").cast("int"))).first()[0] > 0.95
+
+
 def test_nothing_to_learn_from(spark):
     docs = frame(spark, [(1, "text", None, None)])
     assert language_id.identify(docs, language_id.train(docs)).first().language.lang == "und"
