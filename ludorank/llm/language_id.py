@@ -9,7 +9,8 @@ lowest cross-entropy per character.
 The models learn from a bounded sample: about `DOCS_PER_LANGUAGE` labelled
 documents of each language, taken by a hash of the id. A part of the sample is
 kept back to calibrate the rejection threshold: texts far less like their best
-language than known texts of it are rejected.
+language than known texts of it are rejected. A rare language learns from all
+its texts, and each fifth of them is calibrated on a model of the other four.
 
 A text that is null or has no letter is ``und`` with score 0 and rejected;
 so is every text if nothing was learned. Labels that are null are not learned
@@ -32,6 +33,8 @@ from ludorank.sources.tables import read_table
 
 ORDER = 4
 DOCS_PER_LANGUAGE = 1000
+RARE = 50  # labelled documents; a language with fewer learns from all of them
+FOLDS = 5
 DISCOUNT = 0.75
 # Rejected: cross-entropy above this many times that of the hundredth part of
 # known texts that fit their own language's model worst. With one of four
@@ -213,14 +216,34 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     if not sizes:
         return LanguageModels.fit({})
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))]), F.col("lang"))
-    chosen = known.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
-    kept_back = F.pmod(F.shiftright("draw", 20), F.lit(5)) == 0
-    counts = (chosen.where(~kept_back | (F.col("lang").isin([k for k, n in sizes.items() if n < 50])))
-              .select("text", "lang").mapInArrow(_count, "lang string, gram bigint, seen bigint")
+    chosen = (known.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
+              .withColumn("fold", F.pmod(F.shiftright("draw", 20), F.lit(FOLDS)).cast("string")))
+    few = [k for k, n in sizes.items() if n < RARE]
+    rare, kept_back = F.col("lang").isin(few), F.col("fold") == "0"
+    models = _learn(chosen.where(~kept_back | rare))
+    fits = _own_entropies(chosen.where(kept_back & ~rare), models)
+    if few:
+        # One model for each rare language and fold, named by both, that hasn't seen the fold.
+        name = lambda fold: F.concat(fold, F.lit("/"), F.col("lang")).alias("lang")
+        others = chosen.where(rare).withColumn("unseen", F.explode(F.array(*[F.lit(str(k)) for k in range(FOLDS)]))).where("unseen != fold")
+        tried = _own_entropies(chosen.where(rare).select("text", name(F.col("fold"))), _learn(others.select("text", name(F.col("unseen")))))
+        fits = fits.union(tried.select(F.expr("substring(lang, 3)"), "entropy"))
+    worst = fits.groupBy("lang").agg(F.percentile_approx("entropy", 0.99).alias("high")).collect()
+    high = {r["lang"]: r["high"] * SLACK for r in worst}
+    # A language whose texts are all in one fold can't be calibrated on its own.
+    return replace(models, ceilings=np.array([high.get(x, max(high.values(), default=np.inf)) for x in models.langs]))
+
+
+def _learn(texts: DataFrame) -> LanguageModels:
+    """A model for each ``lang`` of the texts."""
+    counts = (texts.select("text", "lang").mapInArrow(_count, "lang string, gram bigint, seen bigint")
               .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toPandas())
-    models = LanguageModels.fit({lang: (g["gram"].to_numpy().view(np.uint64)[(o := np.argsort(g["gram"].to_numpy().view(np.uint64)))],
-                                        g["seen"].to_numpy()[o]) for lang, g in counts.groupby("lang")})
+    return LanguageModels.fit({lang: (g["gram"].to_numpy().view(np.uint64)[(o := np.argsort(g["gram"].to_numpy().view(np.uint64)))],
+                                      g["seen"].to_numpy()[o]) for lang, g in counts.groupby("lang")})
 
+
+def _own_entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """lang and entropy: the cross-entropy of each text under the model of its own ``lang``, if there is one."""
     def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {lang: j for j, lang in enumerate(models.langs)}
         for batch in batches:
@@ -231,10 +254,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 use = (chars > 0) & (own >= 0)
                 yield pa.RecordBatch.from_arrays([rows.column("lang").filter(pa.array(use)), pa.array(entropy[use, own[use]])], ["lang", "entropy"])
 
-    worst = (chosen.where(kept_back).select("text", "lang").mapInArrow(fits, "lang string, entropy double")
-             .groupBy("lang").agg(F.percentile_approx("entropy", 0.99).alias("high")).collect())
-    high = {r["lang"]: r["high"] * SLACK for r in worst}
-    return replace(models, ceilings=np.array([high.get(x, np.inf) for x in models.langs]))
+    return texts.select("text", "lang").mapInArrow(fits, "lang string, entropy double")
 
 
 def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:

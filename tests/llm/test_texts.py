@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -100,6 +101,20 @@ def test_unlearned_languages_of_the_same_alphabet_are_rejected(spark, data_root,
     assert found.agg(F.avg(F.col("language.rejected").cast("int"))).first()[0] > 0.95
 
 
+def test_unseen_texts_of_a_rare_language_are_kept(spark):
+    # Made-up languages of random words, so that a text says little about the next one.
+    draw = random.Random(4)
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(40))
+    rare = [chr(0x4E00 + i) for i in range(60)]
+    rows = [(i, text("abcdefghijklm"), None, "common") for i in range(200)] + [(1000 + i, text(rare), None, "rare") for i in range(20)]
+    rows.append((2000, "éèê", None, "single"))
+    models = language_id.train(frame(spark, rows))
+    unseen = frame(spark, [(i, text(rare), None, None) for i in range(50)] + [(99, "Погода сегодня хорошая", None, None)])
+    found = {r.doc_id: r.language for r in language_id.identify(unseen, models).collect()}
+    assert found.pop(99).rejected
+    assert {(x.lang, x.rejected) for x in found.values()} == {("rare", False)}
+
+
 def test_nothing_to_learn_from(spark):
     docs = frame(spark, [(1, "text", None, None)])
     assert language_id.identify(docs, language_id.train(docs)).first().language.lang == "und"
