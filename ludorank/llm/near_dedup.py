@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from ludorank.llm.components import components
 from ludorank.llm.shingles import mix, shingle_sets, slices
-from ludorank.llm.staging import small, stage
+from ludorank.llm.staging import join_keys, small, stage, without_repeats
 from ludorank.sources.tables import read_table
 
 SIMILAR_PERCENT = 80
@@ -217,14 +217,8 @@ def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compar
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
-
-    Two texts are linked from a similarity of ``similar_percent`` on.
-    ``component_id`` is the smallest id of the document's group, ``kept``
-    whether it is the document's own; a document without words is its own
-    group. Rows that repeat an id get the same answer each.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, similar_percent: int) -> DataFrame:
+    """One row per document: doc_id, text_hash, n_shingles and comp, its group, which is null without words."""
     length = band_samples(similar_percent)
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     hashed = own.withColumn("text_hash", F.xxhash64("text"))
@@ -253,7 +247,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         groups = components(groups.union(_confirmed(pairs, sets, similar_percent)))
 
     rooted = copies.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("comp"))
-    placed = stage(rows.select("doc_id", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")
+    return stage(rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")
+
+
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    Two texts are linked from a similarity of ``similar_percent`` on.
+    ``component_id`` is the smallest id of the document's group, ``kept``
+    whether it is the document's own; a document without words is its own
+    group. Rows that repeat an id get the same answer each.
+    """
+    placed = _grouped(docs, id_col, text_col, similar_percent)
     # Stored first, so that a very large group's rows can be split over tasks when they are named.
     names = stage(placed.where("comp is not null").groupBy("comp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size"))
                   .where("size > 1").select("comp", "first"), "names")
@@ -266,11 +271,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents with one left of each near-duplicate group, columns as they were.
 
-    Rows without an id can't be told apart and stay. Of rows that repeat an id, one stays.
+    The smallest id of a group stays; of its rows with that id, those with one
+    text, and of rows that repeat both, one. A row without an id stays only
+    where no row of its group has one.
     """
-    going = stage(near_copies(docs, id_col, text_col, similar_percent).where("not kept and doc_id is not null")
-                  .select(F.col("doc_id").alias(id_col)).distinct(), "copies")
-    return docs.join(small(going), id_col, "left_anti").select(*docs.columns)
+    placed = _grouped(docs, id_col, text_col, similar_percent).where("comp is not null")
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    first = stage(placed.groupBy("comp").agg(F.min(own).alias("first"), F.count(F.lit(1)).alias("size"))
+                  .where("size > 1").select("comp", "first"), "survivors")
+    copies = stage(placed.join(small(first), "comp").groupBy("doc_id", "text_hash", (own == F.col("first")).alias("stays"))
+                   .agg(F.count(F.lit(1)).alias("times")).where("not stays or times > 1"), "copies")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("doc_id"),
+                       F.xxhash64(F.col(text_col).cast("string")).alias("text_hash"))
+    left = join_keys(rows, copies.where("not stays"), "left_anti")
+    return without_repeats(left, copies.where("stays")).select("doc.*")
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,3 +26,15 @@ def small(keys: DataFrame, max_rows: int = 500_000) -> DataFrame:
     Beyond that it is returned as it is, and the join shuffles.
     """
     return F.broadcast(keys) if keys.limit(max_rows + 1).count() <= max_rows else keys
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` with a staged table on doc_id, which may be null, and text_hash: a semi or anti join."""
+    keys = small(keys.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("like")))
+    return rows.join(keys, (F.col("text_hash") == F.col("like")) & F.col("doc_id").eqNullSafe(F.col("of")), how)
+
+
+def without_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with one left of each doc_id and text_hash in ``repeated``, a staged table; only these are shuffled."""
+    return join_keys(rows, repeated, "left_anti").union(
+        join_keys(rows, repeated, "left_semi").dropDuplicates(["doc_id", "text_hash"]))

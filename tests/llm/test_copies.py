@@ -76,6 +76,16 @@ def test_copies_from_80_percent_on_go_unless_told_otherwise(spark, scratch):
     assert all(r.kept for r in near_dedup.near_copies_job(spark, scratch).collect())
 
 
+def test_near_copies_go_by_row_where_ids_repeat(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join(words[:100 + k] + ["x" * k] + words[101 + k:]) for k in range(1, 4)]
+    rows = [(1, near[0]), (1, near[0]), (1, near[1]), (1, "apart from all"), (2, near[2]), (2, "clean text"), (None, near[1]), (None, "no id"), (3, ""), (3, "")]
+    left = near_dedup.drop_near_copies(spark.createDataFrame([(i, t, None, "x", k) for k, (i, t) in enumerate(rows)], DOCS)).collect()
+    assert sum(r.text in near for r in left) == 1
+    assert {r.doc_id for r in left if r.text in near} == {1}
+    assert sorted(r.text for r in left if r.text not in near) == ["", "", "apart from all", "clean text", "no id"]
+
+
 @pytest.mark.parametrize("percent", [0.8, 0, 101])
 def test_similarities_out_of_range_are_refused(percent):
     with pytest.raises(ValueError, match="from 5 to 100"):
