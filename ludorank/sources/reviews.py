@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ludorank.functions.parsing import parse_decimal, parse_signed_integral
-from ludorank.session import join_path, path_exists
+from ludorank.session import input_version, join_path, path_exists, scratch_path
 from ludorank.sources.tables import table_path
 
 RAW_REVIEW_COLUMNS = ["row_num", "user_name", "rating", "comment", "game_id", "game_name"]
@@ -69,9 +69,26 @@ def find_review_rows(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return (parquet, "parquet") if path_exists(spark, parquet) else (join_path(data_dir, "review_rows.csv"), "csv")
 
 
+ROWS_PER_FILE = 250_000
+_STORED: dict[tuple, str] = {}
+
+
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review export of a data folder, every column as text."""
-    return read_review_rows(spark, *find_review_rows(spark, data_dir), multi_line=True)
+    """The review export of a data folder, every column as text.
+
+    A CSV file whose text may hold newlines can't be split over tasks. So it is
+    read once per application and state of the files, and stored as Parquet
+    under the shared checkpoint folder for all scans.
+    """
+    path, fmt = find_review_rows(spark, data_dir)
+    if fmt == "csv":
+        key = spark.sparkContext.applicationId, path, input_version(spark, path)
+        if key not in _STORED:
+            stored = scratch_path(spark, "review-rows")
+            read_review_rows(spark, path, fmt, multi_line=True).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(stored)
+            _STORED[key] = stored
+        path = _STORED[key]
+    return read_review_rows(spark, path)
 
 
 def read_reviews_typed(raw: DataFrame) -> DataFrame:

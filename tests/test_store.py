@@ -4,6 +4,7 @@ from ludorank.operators.cleaning import clean_reviews
 from ludorank.operators.recommend import recommend_for_all_users, score_pairs
 from ludorank.plans.model_jobs import serve_rec_requests_job
 from ludorank.plans.store import build_store, load_store
+from ludorank.sources import reviews
 from ludorank.sources.reviews import RAW_REVIEW_COLUMNS, raw_reviews
 
 
@@ -40,6 +41,19 @@ def test_csv_exports_are_read_by_header_name(spark, data_root, scratch):
     assert clean[0] == clean[1]
 
 
+def test_a_csv_export_is_read_once_and_then_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(reviews, "ROWS_PER_FILE", 10)
+    rows = [(str(i), "made up", "7", "two\nlines", "1", "Game") for i in range(35)]
+    export = spark.createDataFrame(rows, RAW_REVIEW_COLUMNS).coalesce(1)
+    export.write.options(header=True, escape='"').csv(f"{scratch}/review_rows.csv")
+    got = raw_reviews(spark, scratch)
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
+    assert len(got.inputFiles()) == 4
+    assert sorted(raw_reviews(spark, scratch).inputFiles()) == sorted(got.inputFiles())
+    export.limit(5).write.mode("overwrite").options(header=True, escape='"').csv(f"{scratch}/review_rows.csv")
+    assert raw_reviews(spark, scratch).count() == 5
+
+
 def test_the_trained_model_answers_the_request_log(spark, data_root):
     answers = serve_rec_requests_job(spark, f"{data_root}/sf0.001")
     assert answers.where("rank = 1").count() == answers.select("request_id").distinct().count() > 0
