@@ -38,11 +38,15 @@ def frequency_index(df: DataFrame, key: str, index_col: str, count_col: str = "k
     """
     counts = (df.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias(count_col)))
-    return dense_rank_by(counts, [F.desc(count_col), F.asc(key)], index_col)
+    ranked = dense_rank_by(counts, [F.desc(count_col), F.asc(key)], index_col)
+    return ranked.withColumn(index_col, F.col(index_col).cast("int"))
 
 
-def dense_rank_by(df: DataFrame, order: list, index_col: str) -> DataFrame:
-    """Append a gap-free 0-based ``index_col`` following ``order`` (must be a total order)."""
+def dense_rank_by(df: DataFrame, order: list, index_col: str, keep: list[str] | None = None) -> DataFrame:
+    """Append a gap-free 0-based bigint ``index_col`` following ``order`` (must be a total order).
+
+    With ``keep`` only these columns are stored and returned; the others serve the order alone.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "rank")
     # One pass: range-partition, sort each partition, stamp (partition,
@@ -50,7 +54,7 @@ def dense_rank_by(df: DataFrame, order: list, index_col: str) -> DataFrame:
     # reads may split or reorder its files freely.
     (df.repartitionByRange(*order)
      .sortWithinPartitions(*order)
-     .withColumn("_mid", F.monotonically_increasing_id())
+     .select(*(keep or df.columns), F.monotonically_increasing_id().alias("_mid"))
      .write.parquet(path))
     located = (spark.read.parquet(path)
                .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
@@ -62,5 +66,5 @@ def dense_rank_by(df: DataFrame, order: list, index_col: str) -> DataFrame:
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     return (located.join(F.broadcast(offsets), "_part")
-            .withColumn(index_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("int"))
+            .withColumn(index_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")))
             .drop("_mid", "_part", "_pos", "_offset"))
