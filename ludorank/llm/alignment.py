@@ -20,21 +20,22 @@ counts are small enough for every task.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ludorank.llm.staging import stage
-from ludorank.llm.tokens import Encoder
+from ludorank.llm.tokens import PATTERN
 from ludorank.sources.tables import read_table
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
@@ -44,36 +45,45 @@ WINDOW_BYTES = 1 << 20
 STRETCH_BYTES = 512
 
 
-@dataclass
-class Vocabulary:
-    """Encodes texts, each after a space, to ids; ``tokens`` has the bytes of every id."""
+class ByteLevelVocabulary:
+    """A byte-level BPE tokenizer file whose ids follow its merges. Special tokens in a text are ordinary text."""
 
-    encode: Callable[[list[str]], list[np.ndarray]]
-    tokens: list[bytes]
+    def __init__(self, path: str):
+        tokenizer = Tokenizer.from_file(path)
+        # Bytes that print are written as themselves, the others, in order, as the alphabet's further characters.
+        further = sorted(c for c in ByteLevel.alphabet() if ord(c) > 255)
+        values = {c: ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
+        values |= zip(further, (b for b in range(256) if chr(b) not in values))
+        special = tokenizer.get_added_tokens_decoder()
+        ranks = {bytes(map(values.__getitem__, token)): i for token, i in tokenizer.get_vocab().items() if i not in special}
+        self.sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        self._ranks = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text after a space. Their bytes are always those of the text."""
+        return [self._ranks.encode_to_numpy(" " + t, disallowed_special=()) for t in texts]
 
-def byte_level(path: str) -> Vocabulary:
-    """A byte-level BPE tokenizer file whose ids follow its merges. Special tokens in a text are ordinary text."""
-    tokenizer = Tokenizer.from_file(path)
-    # Bytes that print are written as themselves, the others, in order, as the alphabet's further characters.
-    further = sorted(c for c in ByteLevel.alphabet() if ord(c) > 255)
-    values = {c: ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
-    values |= zip(further, (b for b in range(256) if chr(b) not in values))
-    special = tokenizer.get_added_tokens_decoder()
-    ranks = {bytes(map(values.__getitem__, token)): i for token, i in tokenizer.get_vocab().items() if i not in special}
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for token, i in ranks.items():
-        tokens[i] = token
-    encoder = Encoder(ranks)
-    return Vocabulary(lambda texts: [np.frombuffer(ids, "<u4") for ids in encoder.encode(" " + t for t in texts)], tokens)
-
-
-def pieces(path: str) -> Vocabulary:
+
+class PieceVocabulary:
     """A sentencepiece model that puts a space before each text."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    named = ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))
-    tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in named]
-    return Vocabulary(lambda texts: [np.array(ids, np.uint32) for ids in model.encode(texts, num_threads=1)], tokens)
+
+    def __init__(self, path: str):
+        self._model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        tokens = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes = np.array(list(map(len, tokens)))
+        self._bytes, self._at = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(self.sizes) - self.sizes
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        """The ids of each text after a space, or None if their bytes are others than its own."""
+        ids = [np.array(i, np.uint32) for i in self._model.encode(texts, num_threads=1)]
+        flat = np.concatenate(ids)
+        sizes = self.sizes[flat]
+        ends = np.cumsum(sizes)
+        made = self._bytes[np.repeat(self._at[flat] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+        cuts = np.append(0, ends)[np.cumsum([0, *map(len, ids)])]
+        return [i if made[a:b] == b" " + t.encode() else None for i, t, a, b in zip(ids, texts, cuts, cuts[1:])]
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -111,29 +121,27 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> t
 class Aligner:
     """Aligns the tokens of two vocabularies."""
 
-    def __init__(self, a: Vocabulary, b: Vocabulary):
-        self._a, self._b = a, b
-        self._sizes = [np.array([len(t) for t in v.tokens]) for v in (a, b)]
-        self._names = [np.array([f"{i}{mark}" for i in range(max(len(a.tokens), len(b.tokens)))], dtype=object) for mark in ",|;"]
+    def __init__(self, a: ByteLevelVocabulary, b: PieceVocabulary):
+        self._both = a, b
+        self._names = [np.array([f"{i}{mark}" for i in range(max(len(a.sizes), len(b.sizes)))], dtype=object) for mark in ",|;"]
 
     def align(self, texts: list[str]) -> list[tuple | None]:
         """For each text, ids of either kind in number, the groups as text, and linked ids; None if the tokens don't give the text again."""
-        both = [self._a.encode(texts), self._b.encode(texts)]
-        whole = [b" " + t.encode() for t in texts]
-        right = [k for k, w in enumerate(whole) if all(b"".join(map(v.tokens.__getitem__, ids[k].tolist())) == w for v, ids in zip((self._a, self._b), both))]
         out: list[tuple | None] = [None] * len(texts)
+        encoded = [v.encode(texts) for v in self._both] if texts else [[], []]
+        right = [k for k, ids in enumerate(encoded[1]) if ids is not None]
         if not right:
             return out
-        ids = [np.concatenate([x[k] for k in right]).astype(np.int64) for x in both]
-        bounds = [np.cumsum([0, *(len(x[k]) for k in right)]) for x in both]
-        sizes = np.array([len(whole[k]) for k in right])
+        ids = [np.concatenate([x[k] for k in right]) for x in encoded]
+        bounds = [np.cumsum([0, *(len(x[k]) for k in right)]) for x in encoded]
+        sizes = np.array([len(texts[k].encode()) + 1 for k in right])
         first, stretches = np.cumsum(sizes) - sizes, -(-sizes // STRETCH_BYTES)
         number = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-        links = common_ends(*(np.cumsum(s[i]) for s, i in zip(self._sizes, ids)), np.repeat(first, stretches) + number * STRETCH_BYTES)
+        links = common_ends(*(np.cumsum(s[i]) for s, i in zip((v.sizes for v in self._both), ids)), np.repeat(first, stretches) + number * STRETCH_BYTES)
 
         # Each group's tokens of the first kind, then those of the second, in one row.
         (a, b), (end_a, end_b) = ids, links
-        group_a, group_b = (np.searchsorted(e, np.arange(len(i))) for e, i in zip(links, ids))
+        group_a, group_b = (np.repeat(np.arange(len(e)), np.diff(e, prepend=-1)) for e in links)
         commas, bars, semicolons = self._names
         row = np.empty(len(a) + len(b), dtype=object)
         row[np.arange(len(a)) + np.concatenate([[0], end_b + 1])[group_a]] = commas[a]
@@ -145,7 +153,6 @@ class Aligner:
             out[k] = a1 - a0, b1 - b0, "".join(row[a0 + b0:a1 + b1]), a[end_a[l0:l1]], b[end_b[l0:l1]]
         return out
 
-
     def align_column(self, texts: pa.Array) -> Iterator[list[tuple]]:
         """What `align` gives for the rows of a column, some rows at a time; rows without tokens have empty results."""
         done, parts = 0, {}
@@ -179,25 +186,27 @@ def _joined(parts: list[tuple | None]) -> tuple:
     return sum(n_a), sum(n_b), "".join(groups)[:-1], np.concatenate(a), np.concatenate(b)
 
 
-def align_texts(docs: DataFrame, byte_level_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_texts(docs: DataFrame, byte_level_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text",
+                render: Callable[[str], str] = str) -> DataFrame:
     """Per row of ``docs``: doc_id, n_a, n_b, groups, linked_a and linked_b.
 
     A is the byte-level vocabulary, B the sentencepiece one; both paths must be
     readable by every worker. ``groups`` has the ids of each group, like
-    ``a1,a2|b1;a3|b2,b3``; the linked arrays have the ids that end together, in
+    ``a1,a2|b1;a3|b2,b3``, or what ``render`` makes of that, since it is several
+    times as long as the text; the linked arrays have the ids that end together, in
     order. A text that is null, empty, or not given again by the bytes of its
     tokens has no tokens. Rows that repeat an id are aligned each, other columns
     are ignored, and texts of any length are taken whole.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level(byte_level_path), pieces(piece_path))
+        aligner = Aligner(ByteLevelVocabulary(byte_level_path), PieceVocabulary(piece_path))
         as_lists = lambda arrays: pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), pa.array(np.concatenate(arrays), pa.int32()))
         for batch in batches:
             at = 0
             for rows in aligner.align_column(batch.column("text")):
                 n_a, n_b, groups, a, b = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(rows)), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+                    [batch.column("doc_id").slice(at, len(rows)), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(list(map(render, groups)), pa.string()),
                      as_lists(a), as_lists(b)], ["doc_id", "n_a", "n_b", "groups", "linked_a", "linked_b"])
                 at += len(rows)
 
@@ -237,11 +246,14 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     return aligned.withColumn("_found", found).select(*aligned.columns, "_found.*")
 
 
+def _digest(groups: str) -> str:
+    return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+
+
 def align_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the two vocabularies in the folder that TOKENIZER_DIR names over every text of ``documents``."""
     paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_VOCABULARY, PIECE_VOCABULARY))
+    aligned = stage(align_texts(read_table(spark, data_dir, "documents"), *paths, render=_digest), "aligned")
     size = F.size("linked_a").cast("long")
-    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    aligned = stage(align_texts(read_table(spark, data_dir, "documents"), *paths)
-                    .select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), digest.alias("groups_sha256"), "linked_a", "linked_b"), "aligned")
-    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "n_best", "count_sum",
+                                            F.col("groups").alias("groups_sha256"))

@@ -82,7 +82,7 @@ def test_equals_a_plain_comparison(spark, paths, expected):
 def test_texts_cut_in_parts_have_the_same_groups(paths, expected, monkeypatch, part, window, stretch):
     for name, value in (("PART_CHARACTERS", part), ("WINDOW_BYTES", window), ("STRETCH_BYTES", stretch)):
         monkeypatch.setattr(alignment, name, value)
-    aligner = alignment.Aligner(alignment.byte_level(paths[0]), alignment.pieces(paths[1]))
+    aligner = alignment.Aligner(alignment.ByteLevelVocabulary(paths[0]), alignment.PieceVocabulary(paths[1]))
     rows = [r for some in aligner.align_column(pa.array(made_up_texts())) for r in some]
     assert [r[2] for r in rows] == list(map(as_text, expected))
 
