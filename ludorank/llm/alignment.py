@@ -43,6 +43,7 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 PART_CHARACTERS = 1 << 16
 WINDOW_BYTES = 1 << 20
 STRETCH_BYTES = 512
+LINKS_AT_ONCE = 1 << 20
 
 
 class ByteLevelVocabulary:
@@ -214,13 +215,24 @@ def align_texts(docs: DataFrame, byte_level_path: str, piece_path: str, id_col:
     return own.mapInArrow(align, "doc_id bigint, n_a bigint, n_b bigint, groups string, linked_a array<int>, linked_b array<int>")
 
 
+def _pairs(linked_a: pa.Array, linked_b: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked ids as one number for each pair, with the rows' numbers of links; a bounded number of links at a time."""
+    sizes = linked_a.value_lengths().to_numpy()
+    ends, at = np.cumsum(sizes, dtype=np.int64), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + LINKS_AT_ONCE, side="right")))
+        a, b = (c.slice(at, to - at).flatten().to_numpy() for c in (linked_a, linked_b))
+        yield a.astype(np.int64) << 32 | b, sizes[at:to]
+        at = to
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked: a, b, times, and best, whether no pair with the same b has more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (c.flatten().to_numpy().astype(np.int64) for c in batch.columns)
-            pairs, times = np.unique(a << 32 | b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)], ["a", "b", "times"])
+            for linked, _ in _pairs(*batch.columns):
+                pairs, times = np.unique(linked, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)], ["a", "b", "times"])
 
     pairs = (aligned.select("linked_a", "linked_b").mapInArrow(count, "a bigint, b bigint, times bigint")
              .groupBy("a", "b").agg(F.sum("times").alias("times")))
@@ -235,12 +247,12 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     pair, times, best = (known.column(c).to_numpy().astype(np.int64) for c in ("pair", "times", "best"))
 
     def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for linked_a, linked_b in batches:
-            a, b = (c.flatten().to_numpy().astype(np.int64) for c in (linked_a, linked_b))
-            at = np.searchsorted(pair, a << 32 | b)
-            ends = np.cumsum(linked_a.value_lengths().to_numpy())
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[np.concatenate([[0], ends])]) for x in (best, times)]
-            yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in sums], ["n_best", "count_sum"])
+        for batch in batches:
+            sums = [np.zeros((2, 0), np.int64)]
+            for linked, sizes in _pairs(*batch):
+                at, ends = np.searchsorted(pair, linked), np.cumsum([0, *sizes])
+                sums.append(np.array([np.diff(np.append(0, np.cumsum(x[at]))[ends]) for x in (best, times)]))
+            yield pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(sums, axis=1))), ["n_best", "count_sum"])
 
     found = F.arrow_udf(look_up, "n_best bigint, count_sum bigint")("linked_a", "linked_b")
     return aligned.withColumn("_found", found).select(*aligned.columns, "_found.*")
