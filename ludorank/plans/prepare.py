@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ludorank.operators.cleaning import clean_reviews, is_kept, report_metrics, with_parsed_fields
 from ludorank.operators.indexing import frequency_index
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT, lookup_join
+from ludorank.sources.reviews import read_review_rows, stored_csv_reviews
 from ludorank.sources.tables import WriteAudit, write_parquet_audited
 
 CLEAN_COLUMNS = ["user_name", "game_id", "rating", "game_name", "user_id"]
@@ -80,6 +81,16 @@ def prepare_reviews(raw: DataFrame, out_path: str, overwrite: bool = False) -> P
     return PreparedReviews(report, audit)
 
 
+def import_reviews(spark: SparkSession, csv_path: str, out_path: str, names: dict[str, str] | None = None,
+                   overwrite: bool = False) -> PreparedReviews:
+    """As `prepare_reviews`, from headered CSV files whose columns are found by name.
+
+    ``names`` gives the header names that differ from those of a raw export,
+    such as ``{"game_id": "ID"}``.
+    """
+    return prepare_reviews(read_review_rows(spark, stored_csv_reviews(spark, csv_path, names)), out_path, overwrite)
+
+
 def index_game_names(reviews: DataFrame) -> DataFrame:
     """(game_name, name_count, name_index) over non-null names, dense by frequency."""
     return frequency_index(reviews, "game_name", "name_index", count_col="name_count") \

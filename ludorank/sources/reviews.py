@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ludorank.functions.parsing import parse_decimal, parse_signed_integral
 from ludorank.session import input_version, join_path, path_exists, scratch_path
+from ludorank.sources.csv_records import read_csv_by_name
 from ludorank.sources.tables import table_path
 
 RAW_REVIEW_COLUMNS = ["row_num", "user_name", "rating", "comment", "game_id", "game_name"]
@@ -43,23 +44,18 @@ def _csv_options(multi_line: bool) -> dict[str, str]:
 
 
 def read_review_rows(spark: SparkSession, path: str, fmt: str = "parquet",
-                     multi_line: bool = False) -> DataFrame:
+                     names: dict[str, str] | None = None) -> DataFrame:
     """Read a raw review export with every column as text.
 
-    ``fmt`` is 'parquet' or 'csv'. A CSV header that has all six names orders
-    the columns; under other names they are taken by position. All files of a
-    folder need the same header. A file whose text holds newlines needs
-    ``multi_line``, which makes each file one task.
+    ``fmt`` is 'parquet' or 'csv'. CSV columns are found by their header names,
+    in any order; ``names`` gives those that differ from the six column names,
+    and a file without one of them is an error. Text may hold line breaks.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_REVIEW_COLUMNS])
     if fmt == "csv":
-        opts = _csv_options(multi_line)
-        opts.pop("nullValue")  # an external export marks null as an empty field
-        df = spark.read.options(**opts, enforceSchema="false").csv(path)
-        named = set(RAW_REVIEW_COLUMNS) <= set(df.columns)
-        return df.select(*RAW_REVIEW_COLUMNS) if named else df.toDF(*RAW_REVIEW_COLUMNS)
+        return read_csv_by_name(spark, path, {c: (names or {}).get(c, c) for c in RAW_REVIEW_COLUMNS})
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -73,20 +69,24 @@ ROWS_PER_FILE = 250_000
 _STORED: dict[tuple, str] = {}
 
 
+def stored_csv_reviews(spark: SparkSession, path: str, names: dict[str, str] | None = None) -> str:
+    """Read a CSV export once (see `read_review_rows`) and store it as Parquet under the shared checkpoint folder."""
+    stored = scratch_path(spark, "review-rows")
+    read_review_rows(spark, path, "csv", names).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(stored)
+    return stored
+
+
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review export of a data folder, every column as text.
 
-    A CSV file whose text may hold newlines can't be split over tasks. So it is
-    read once per application and state of the files, and stored as Parquet
-    under the shared checkpoint folder for all scans.
+    A CSV export is read once per application and state of the files, and stored
+    as Parquet under the shared checkpoint folder for all scans.
     """
     path, fmt = find_review_rows(spark, data_dir)
     if fmt == "csv":
         key = spark.sparkContext.applicationId, path, input_version(spark, path)
         if key not in _STORED:
-            stored = scratch_path(spark, "review-rows")
-            read_review_rows(spark, path, fmt, multi_line=True).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(stored)
-            _STORED[key] = stored
+            _STORED[key] = stored_csv_reviews(spark, path)
         path = _STORED[key]
     return read_review_rows(spark, path)
 

@@ -1,8 +1,10 @@
 """Stored builds are opened again and serve; raw exports are read by header name."""
 
-from ludorank.operators.cleaning import clean_reviews
+import pytest
+
 from ludorank.operators.recommend import recommend_for_all_users, score_pairs
 from ludorank.plans.model_jobs import serve_rec_requests_job
+from ludorank.plans.prepare import import_reviews, prepare_reviews
 from ludorank.plans.store import build_store, load_store
 from ludorank.sources import reviews
 from ludorank.sources.reviews import RAW_REVIEW_COLUMNS, raw_reviews
@@ -31,14 +33,24 @@ def test_models_with_other_vectors_differ(spark, data_root, scratch):
 
 
 def test_csv_exports_are_read_by_header_name(spark, data_root, scratch):
-    """Empty fields of a CSV file are nulls, so rows with an empty name are left out of the comparison."""
-    rows = raw_reviews(spark, f"{data_root}/sf0.001").where("user_name <> ''")
+    rows = raw_reviews(spark, f"{data_root}/sf0.001")
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.select(*reversed(RAW_REVIEW_COLUMNS)).write.options(**options).csv(f"{scratch}/review_rows.csv")
     got = raw_reviews(spark, scratch)
     assert got.columns == RAW_REVIEW_COLUMNS
-    clean = [sorted(map(tuple, clean_reviews(x).select("user_name", "game_id", "rating").collect())) for x in (got, rows)]
-    assert clean[0] == clean[1]
+    assert got.exceptAll(rows).isEmpty() and rows.exceptAll(got).isEmpty()
+
+
+def test_an_import_equals_prepared_reviews(spark, data_root, scratch):
+    rows = raw_reviews(spark, f"{data_root}/odd")
+    names = {"user_name": "user", "game_id": "ID", "row_num": "rowNum"}
+    renamed = rows.withColumnsRenamed(names).select("ID", "game_name", "comment", "rating", "user", "rowNum")
+    renamed.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{scratch}/export")
+    got, want = import_reviews(spark, f"{scratch}/export", f"{scratch}/imported", names), prepare_reviews(rows, f"{scratch}/prepared")
+    assert got.report == want.report
+    assert got.reviews.exceptAll(want.reviews).isEmpty() and want.reviews.exceptAll(got.reviews).isEmpty()
+    with pytest.raises(ValueError, match="user_name"):
+        import_reviews(spark, f"{scratch}/export", f"{scratch}/other")
 
 
 def test_a_csv_export_is_read_once_and_then_in_parts(spark, scratch, monkeypatch):
