@@ -20,6 +20,14 @@ def item_name_stats(reviews: DataFrame) -> DataFrame:
                  F.avg("rating").alias("avg_rating")))
 
 
+def merge_stats(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two tables of review_count and avg_rating as one, by their other columns."""
+    keys = [c for c in old.columns if c not in ("review_count", "avg_rating")]
+    total = F.sum("review_count")
+    return (old.unionByName(new).groupBy(*keys)
+            .agg(total.alias("review_count"), (F.sum(F.col("avg_rating") * F.col("review_count")) / total).alias("avg_rating")))
+
+
 def _winner_key() -> F.Column:
     # Most rows first, then non-null names, then the smaller name by code point.
     return F.struct(F.negative(F.col("review_count")).alias("neg_count"),

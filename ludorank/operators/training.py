@@ -16,6 +16,7 @@ the factors of the keys touched by new ratings without refitting anything.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ludorank.operators.factors import FactorModel, dot
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT
+from ludorank.session import scratch_path
 
 DEFAULT_RANK = 10
 DEFAULT_REG = 0.1
@@ -99,6 +101,14 @@ def convergence_trace(triples: DataFrame, rounds: int = DEFAULT_ITER, rank: int
     return spark.createDataFrame(rows, "round int, loss double, rmse double")
 
 
+def initial_vectors(ids: DataFrame, rank: int, seed: int = 42, scale: float = 0.1) -> DataFrame:
+    """Deterministic small starting vectors, a function of the id alone."""
+    j = F.sequence(F.lit(0), F.lit(rank - 1))
+    noise = F.transform(j, lambda x: ((F.pmod(F.xxhash64(F.col("id"), x, F.lit(seed)), F.lit(10_000))
+                                       / F.lit(10_000.0) - F.lit(0.5)) * F.lit(2 * scale)).cast("float"))
+    return ids.select("id", noise.alias("features"))
+
+
 def _normal_equation_columns(rank: int) -> list:
     cols = []
     for a in range(rank):
@@ -143,3 +153,30 @@ def solve_factors(ratings: DataFrame, fixed: DataFrame, key: str, other: str, ra
             yield pd.DataFrame({"id": pdf[key].astype("int32"), "features": list(X)})
 
     return systems.mapInPandas(solve, "id int, features array<float>")
+
+
+def continue_training(model: FactorModel, triples: DataFrame, rounds: int = 2,
+                      reg_param: float = DEFAULT_REG) -> FactorModel:
+    """Alternating least squares on (user, item, rating) rows, starting from a model's game vectors.
+
+    Reviewers and games that the model doesn't know get vectors too; those
+    without a row in ``triples`` lose theirs. Reviewers are solved last, as in
+    `train_als`. Each half-step is stored in the shared checkpoint folder, so
+    a lost executor costs no earlier round.
+    """
+    spark, user, item = triples.sparkSession, model.user_col, model.item_col
+    ratings = triples.select(user, item, (F.col("rating") - F.lit(float(model.offset))).alias("rating"))
+
+    def stored(factors: DataFrame, side: str) -> tuple[DataFrame, int]:
+        path = scratch_path(spark, f"{side}-vectors")
+        factors.write.parquet(path)
+        table = spark.read.parquet(path)
+        return table, table.count()
+
+    unseen = triples.select(F.col(item).alias("id")).distinct().join(model.item_factors, "id", "left_anti")
+    items, n_items = stored(model.item_factors.unionByName(initial_vectors(unseen, model.rank)), "item")
+    for left in range(rounds, -1, -1):
+        users, n_users = stored(solve_factors(ratings, items, user, item, model.rank, reg_param, n_items), "user")
+        if left:
+            items, n_items = stored(solve_factors(ratings, users, item, user, model.rank, reg_param, n_users), "item")
+    return replace(model, user_factors=users, item_factors=items, _sizes={"users": n_users, "items": n_items})

@@ -7,14 +7,19 @@ runs once per data refresh and its lineage ends at a stored table.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ludorank.operators.catalog import item_catalog, user_table
+from ludorank.operators.catalog import catalog_from_name_stats, item_catalog, item_name_stats, merge_stats, user_table
+from ludorank.operators.cleaning import clean_reviews
 from ludorank.operators.factors import FactorModel
-from ludorank.operators.training import train_als
-from ludorank.plans.prepare import prepare_reviews
+from ludorank.operators.indexing import dense_rank_by
+from ludorank.operators.training import DEFAULT_REG, continue_training, train_als
+from ludorank.plans.prepare import attach_user_ids, prepare_reviews
 from ludorank.session import input_version, join_path, path_exists, scratch_path
 from ludorank.sources.reviews import find_review_rows, raw_reviews
 from ludorank.sources.tables import write_parquet_audited
@@ -68,7 +73,7 @@ class ReviewStore:
         The first model goes to ``root/model``; a model with other parameters
         goes next to it as ``root/model-2``, ``root/model-3`` and so on.
         """
-        key = "model:" + repr(sorted(params.items()))
+        key = "model:" + repr(sorted((k, v) for k, v in params.items() if v is not None))
         if key not in self._tables:
             fitted = train_als(self.reviews.select("user_id", "game_id", "rating"), **params)
             models = sum(1 for k in self._tables if k.startswith("model:"))
@@ -109,20 +114,98 @@ def build_review_store(raw: DataFrame, root: str, overwrite: bool = False) -> Re
     return ReviewStore(root, prepared.reviews, prepared.report, overwrite)
 
 
+def _read_json(spark: SparkSession, path: str) -> dict | None:
+    """A small JSON file that `_write_json` completed, or None."""
+    return json.loads(spark.read.text(path).first()[0]) if path_exists(spark, join_path(path, "_SUCCESS")) else None
+
+
+def _write_json(spark: SparkSession, path: str, content: dict, overwrite: bool = False) -> None:
+    line = spark.createDataFrame([(json.dumps(content),)], "value string").coalesce(1)
+    line.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+
+
+def store_updates(spark: SparkSession, root: str) -> tuple[str, list[dict]]:
+    """Where updates of the store's present build are listed, and those applied, oldest first."""
+    build = _read_json(spark, join_path(root, "build"))
+    listed, found = join_path(root, "updates", build["id"] if build else "first"), []
+    while update := _read_json(spark, join_path(listed, str(len(found) + 1))):
+        found.append(update)
+    return listed, found
+
+
 def load_store(spark: SparkSession, root: str) -> ReviewStore:
-    """Open a store that ``build_store`` wrote, in this or an earlier application.
+    """Open a store that ``build_store`` wrote, in this or an earlier application, with all updates applied since.
 
     Nothing is cleaned or trained again: ``model()`` without parameters is the stored model.
     """
-    reviews = spark.read.parquet(join_path(root, "reviews"))
+    _, updates = store_updates(spark, root)
+    folders = [root, *(join_path(root, u["folder"]) for u in updates)]
+    reviews = spark.read.parquet(*(join_path(f, "reviews") for f in folders))
     store = ReviewStore(root, reviews, {"rows_kept": reviews.count()})
     for name in ("items", "users"):
-        table = spark.read.parquet(join_path(root, name))
+        table = spark.read.parquet(join_path(folders[-1], name))
         store._tables |= {name: table, f"{name}_rows": table.count()}
-    store._tables["model:[]"] = FactorModel.load(spark, join_path(root, "model"))
+    store._tables["model:[]"] = FactorModel.load(spark, join_path(folders[-1], "model"))
     return store
 
 
+def _digest(export: DataFrame) -> str:
+    """Names the rows of an export, whatever their order."""
+    row = F.xxhash64(*(F.col(c).cast("string") for c in export.columns))
+    return "-".join(map(str, export.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()))
+
+
+def _new_reviews(store: ReviewStore, export: DataFrame) -> DataFrame:
+    """Clean rows of a later export. Known reviewers keep their ids, new ones get the next, most rows first."""
+    clean = clean_reviews(export)
+    counts = clean.groupBy("user_name").agg(F.count(F.lit(1)).alias("review_count"))
+    known = store.users.select("user_name", "user_id")
+    free = (store.users.agg(F.max("user_id")).first()[0] or 0) + 1 if store.row_count("users") else 0
+    new = dense_rank_by(counts.join(known, "user_name", "left_anti"), [F.desc("review_count"), F.asc("user_name")], "place")
+    index = counts.join(known, "user_name").unionByName(
+        new.select("user_name", "review_count", (F.col("place") + free).cast("int").alias("user_id")))
+    return attach_user_ids(clean, index, clean.count())
+
+
+def update_store(export: DataFrame, root: str, rounds: int = 2, reg_param: float = DEFAULT_REG) -> dict | None:
+    """Bring a stored build up to date with a later export of raw review rows.
+
+    The export's clean rows are stored beside the earlier ones, which aren't
+    written again; catalog and reviewer table are merged from their statistics,
+    and training continues from the stored vectors over all reviews. All of it is
+    written to a folder of its own and counts only once the update is listed,
+    so a failed one leaves the store as it was, and of two at a time one fails.
+
+    Returns the listed entry, with the model's RMSE on the export's rows before
+    and after, or None if an export with the same rows was applied already.
+    Raises RuntimeError if training didn't lower that error.
+    """
+    spark, digest = export.sparkSession, _digest(export)
+    listed, updates = store_updates(spark, root)
+    if any(u["export"] == digest for u in updates):
+        return None
+    store, name = load_store(spark, root), f"update-{uuid.uuid4().hex[:12]}"
+    folder = join_path(root, name)
+    write = lambda df, table: _check(write_parquet_audited(df, join_path(folder, table)), table)
+
+    rows = write(_new_reviews(store, export), "reviews")
+    write(merge_stats(store.users, user_table(rows)), "users")
+    old = spark.read.parquet(join_path(root, updates[-1]["folder"], "name_stats")) if updates else item_name_stats(store.reviews)
+    write(catalog_from_name_stats(write(merge_stats(old, item_name_stats(rows)), "name_stats")), "items")
+
+    before, triples = store.model(), ["user_id", "game_id", "rating"]
+    after = continue_training(before, store.reviews.select(*triples).unionByName(rows.select(*triples)), rounds, reg_param)
+    after.save(join_path(folder, "model"))
+    scored = after.transform(before.transform(rows.select(*triples)).withColumnRenamed("prediction", "earlier"))
+    error = lambda c: F.sqrt(F.avg(F.pow(F.col("rating") - F.col(c), 2)))
+    rmse_before, rmse_after = scored.agg(error("earlier"), error("prediction")).first()
+    if rmse_before is not None and not rmse_after < rmse_before:
+        raise RuntimeError(f"training on all reviews left the error on the new ones at {rmse_after}, from {rmse_before}")
+    entry = {"export": digest, "folder": name, "rmse_before": rmse_before, "rmse_after": rmse_after}
+    _write_json(spark, join_path(listed, str(len(updates) + 1)), entry)
+    return entry
+
+
 _OPEN: dict[tuple, ReviewStore] = {}
 
 
@@ -167,4 +250,5 @@ def build_store(raw: DataFrame, root: str, overwrite: bool = False, **model_para
               ("users", store.row_count("users")),
               ("user_factors", model.user_count()),
               ("item_factors", model.item_count())]
+    _write_json(spark, join_path(root, "build"), {"id": uuid.uuid4().hex[:12]}, overwrite)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludorank.operators.factors import FactorModel
-from ludorank.operators.training import DEFAULT_RANK, DEFAULT_REG, solve_factors
+from ludorank.operators.training import DEFAULT_RANK, DEFAULT_REG, initial_vectors, solve_factors
 from ludorank.session import is_directory, join_path
 from ludorank.streaming.changelog import changelog_sink, snapshot
 from ludorank.streaming.feed import distinct_lines
@@ -27,14 +27,6 @@ _RATINGS = "user_id int, game_id int, rating double, event_time timestamp, feed_
 _FACTORS = "id int, features array<float>"
 
 
-def initial_vectors(ids: DataFrame, rank: int, seed: int = 42, scale: float = 0.1) -> DataFrame:
-    """Deterministic small starting vectors, a function of the id alone."""
-    j = F.sequence(F.lit(0), F.lit(rank - 1))
-    noise = F.transform(j, lambda x: ((F.pmod(F.xxhash64(F.col("id"), x, F.lit(seed)), F.lit(10_000))
-                                       / F.lit(10_000.0) - F.lit(0.5)) * F.lit(2 * scale)).cast("float"))
-    return ids.select("id", noise.alias("features"))
-
-
 def _current(spark: SparkSession, path: str, before: int) -> DataFrame:
     if not is_directory(spark, path):
         return spark.createDataFrame([], _FACTORS)

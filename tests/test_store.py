@@ -1,11 +1,15 @@
 """Stored builds are opened again and serve; raw exports are read by header name."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
+from ludorank.operators.catalog import item_catalog, user_table
+from ludorank.operators.cleaning import clean_reviews
 from ludorank.operators.recommend import recommend_for_all_users, score_pairs
 from ludorank.plans.model_jobs import serve_rec_requests_job
 from ludorank.plans.prepare import import_reviews, prepare_reviews
-from ludorank.plans.store import build_store, load_store
+from ludorank.plans.store import build_store, load_store, update_store
 from ludorank.sources import reviews
 from ludorank.sources.reviews import RAW_REVIEW_COLUMNS, raw_reviews
 
@@ -69,3 +73,33 @@ def test_a_csv_export_is_read_once_and_then_in_parts(spark, scratch, monkeypatch
 def test_the_trained_model_answers_the_request_log(spark, data_root):
     answers = serve_rec_requests_job(spark, f"{data_root}/sf0.001")
     assert answers.where("rank = 1").count() == answers.select("request_id").distinct().count() > 0
+
+
+def test_an_update_equals_a_full_build(spark, data_root, scratch):
+    raw = raw_reviews(spark, f"{data_root}/sf0.001")
+    part = F.right("row_num", F.lit(1))
+    exports = [raw.where(part < 6), raw.where(part.between(6, 7)), raw.where(part > 7)]
+    build_store(exports[0], f"{scratch}/updated", rank=4)
+    ids = {r.user_name: r.user_id for r in load_store(spark, f"{scratch}/updated").users.collect()}
+    for export in exports[1:]:
+        entry = update_store(export, f"{scratch}/updated")
+        assert entry["rmse_after"] < entry["rmse_before"]
+        assert update_store(export.repartition(3), f"{scratch}/updated") is None
+        store = load_store(spark, f"{scratch}/updated")
+        now = {r.user_name: r.user_id for r in store.users.collect()}
+        assert now.items() >= ids.items() and sorted(now.values()) == list(range(len(now)))
+        ids = now
+    reviews = clean_reviews(raw).withColumn("user_id", F.lit(0))
+    assert_same_rows(store.items.toPandas(), item_catalog(reviews).toPandas())
+    assert_same_rows(store.users.drop("user_id").toPandas(), user_table(reviews).drop("user_id").toPandas())
+    assert store.model().user_count() == len(ids)
+    assert store.model().item_count() == reviews.select("game_id").distinct().count()
+    assert score_pairs(store.model(num_blocks=None), store.reviews).count() == reviews.count()
+
+
+def test_a_rebuilt_store_forgets_updates(spark, data_root, scratch):
+    raw = raw_reviews(spark, f"{data_root}/sf0.001")
+    build_store(raw.where("row_num like '%1'"), f"{scratch}/store", rank=2)
+    update_store(raw.where("row_num like '%2'"), f"{scratch}/store")
+    build_store(raw.where("row_num like '%3'"), f"{scratch}/store", overwrite=True, rank=2)
+    assert load_store(spark, f"{scratch}/store").reviews.count() == clean_reviews(raw.where("row_num like '%3'")).count()
