@@ -12,6 +12,8 @@ unrated, so unrated games win ties; 0 is a real rating), game_id ascending.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ludorank.operators.catalog import DEFAULT_MIN_REVIEWS, eligible_games
 from ludorank.operators.factors import FactorModel
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT
 from ludorank.operators.topk import rank_for_queries, rank_over_partitions
+from ludorank.operators.training import DEFAULT_REG, solve_factors
 
 DEFAULT_TOP_N = 20
 UNRATED = -1.0
@@ -94,7 +97,7 @@ def recommendation_cards(recs: DataFrame) -> DataFrame:
                        round_half_away("prediction").alias("prediction_2dp"))
 
 
-def _rated_lists(reviews: DataFrame, users: DataFrame | None) -> DataFrame:
+def rated_lists(reviews: DataFrame, users: DataFrame | None) -> DataFrame:
     """Per reviewer, arrays of rated game ids and mean ratings (one entry per game)."""
     rows = reviews.select("user_id", "game_id", "rating")
     if users is not None:
@@ -130,7 +133,7 @@ def recommend_for_requests(model: FactorModel, catalog: DataFrame, reviews: Data
         # reviews map-side instead of shuffling them to meet the requests.
         asked = F.broadcast(asked)
         users_vec = users_vec.join(asked, "user_id", "left_semi")
-    rated = _rated_lists(reviews, asked if restrict_reviews else None)
+    rated = rated_lists(reviews, asked if restrict_reviews else None)
     queries = (requests.join(users_vec, "user_id")
                .join(rated, "user_id", "left")
                .select("request_id", "user_id", "_qvec",
@@ -154,7 +157,7 @@ def recommend_eligible_for_all_users(model: FactorModel, catalog: DataFrame, rev
     Output: user_id, rank, game_id, rating (own mean or -1), prediction.
     """
     users_vec = model.user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_qvec"))
-    queries = (users_vec.join(_rated_lists(reviews, None), "user_id", "left")
+    queries = (users_vec.join(rated_lists(reviews, None), "user_id", "left")
                .select("user_id", "_qvec", F.lit(n).alias("_n"),
                        F.lit(None).cast("bigint").alias("_min_weight"),
                        F.lit(exclude_rated).alias("_exclude"), "_rated_ids", "_rated_vals"))
@@ -164,6 +167,36 @@ def recommend_eligible_for_all_users(model: FactorModel, catalog: DataFrame, rev
     return ranked.select("user_id", "rank", F.col("cand_id").alias("game_id"), "rating", "prediction")
 
 
+def recommend_for_new_accounts(model: FactorModel, catalog: DataFrame, ratings: DataFrame,
+                               min_reviews: int = DEFAULT_MIN_REVIEWS, n: int = DEFAULT_TOP_N,
+                               reg_param: float = DEFAULT_REG) -> DataFrame:
+    """Top-n eligible games for accounts the model has never seen, from their own ratings.
+
+    ``ratings`` has account_id, game_id and rating, one row per pair. Each
+    account gets the vector that fits its ratings best with the game vectors as
+    they are, so no account changes another's answer; accounts without a game the
+    model knows have none. Output: account_id, rank, game_id, rating, prediction.
+    """
+    centred = ratings.select("account_id", "game_id", (F.col("rating") - F.lit(float(model.offset))).alias("rating"))
+    vectors = solve_factors(centred, model.item_factors, "account_id", "game_id", model.rank, reg_param, model.item_count())
+    own = ratings.select(F.col("account_id").alias("user_id"), "game_id", "rating")
+    answers = recommend_eligible_for_all_users(replace(model, user_factors=vectors), catalog, own, min_reviews, n)
+    return answers.withColumnRenamed("user_id", "account_id")
+
+
+def recall_report(exact: DataFrame, approximate: DataFrame) -> DataFrame:
+    """How much of each reviewer's exact top list an approximate one holds.
+
+    Both have user_id and prediction. Equal predictions match whichever game
+    holds them, each once. Output: user_id, exact_count, matched, recall.
+    """
+    counts = lambda rows, name: rows.groupBy("user_id", "prediction").agg(F.count(F.lit(1)).alias(name))
+    both = counts(exact, "exact").join(counts(approximate, "approximate"), ["user_id", "prediction"], "left")
+    matched = F.sum(F.least("exact", F.coalesce("approximate", F.lit(0))))
+    return (both.groupBy("user_id").agg(F.sum("exact").alias("exact_count"), matched.alias("matched"))
+            .withColumn("recall", F.col("matched") / F.col("exact_count")))
+
+
 def _plain_queries(factors: DataFrame, key: str, k: int) -> DataFrame:
     return factors.select(F.col("id").alias(key), F.col("features").alias("_qvec"),
                           F.lit(k).alias("_n"), F.lit(None).cast("bigint").alias("_min_weight"),

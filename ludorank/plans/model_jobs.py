@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ludorank.operators.evaluation import (evaluate_holdout, holdout_frame,
                                            holdout_rmse_by_activity, split_ratings, tune_model)
 from ludorank.operators.evaluation import cross_validate as cross_validate_grid
+from ludorank.operators.ranking_quality import ranking_quality
 from ludorank.operators.recommend import (recommend_eligible_for_all_users, recommend_for_all_items,
                                           recommend_for_all_users, recommend_for_user, score_pairs)
-from ludorank.operators.training import convergence_trace
-from ludorank.plans.serving import serve_rec_requests
+from ludorank.operators.similar import similar_games
+from ludorank.operators.training import convergence_trace, train_als
+from ludorank.plans.serving import serve_from_store, serve_rec_requests
 from ludorank.plans.store import build_store, open_store
 from ludorank.session import scratch_path
 from ludorank.sources.reviews import raw_reviews
@@ -85,6 +87,13 @@ def tune_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rank int, reg_param double, cv_rmse double, test_rmse double")
 
 
+def holdout_ranking_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and NDCG of top-20 lists over the test side, for the model and for the most reviewed games."""
+    split = split_ratings(_reviews(spark, data_dir))
+    train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    return ranking_quality(train, test, train_als(train, num_blocks=NUM_BLOCKS))
+
+
 def als_convergence_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and RMSE of the fit after each of rounds 1..10."""
     triples = _reviews(spark, data_dir).select("user_id", "game_id", "rating")
@@ -104,6 +113,27 @@ def serve_rec_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "rec_requests"))
 
 
+def serve_from_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a store, open it again, and answer the whole request log from it."""
+    root = scratch_path(spark, "served-store")
+    build_store(raw_reviews(spark, data_dir), root, num_blocks=NUM_BLOCKS)
+    return serve_from_store(spark, root, read_table(spark, data_dir, "rec_requests"), scratch_path(spark, "answers"))
+
+
+def score_pairs_with_tuned_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score request under the tuned model, opened from the folder's store; tuned first where none is kept."""
+    store = open_store(spark, data_dir)
+    if not store.has_tuned_model:
+        store.keep_tuned(tune_model(store.reviews, num_blocks=NUM_BLOCKS)[0].model)
+    return score_pairs(store.tuned_model, read_table(spark, data_dir, "score_requests").select("pair_id", "batch_id", "user_id", "game_id", "rating"))
+
+
+def similar_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other games of every catalog game, by their trained vectors."""
+    store = open_store(spark, data_dir)
+    return similar_games(store.model(num_blocks=NUM_BLOCKS).item_factors, store.items)
+
+
 def score_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model's prediction for every score request; unknown reviewers and games are dropped."""
     return score_pairs(open_store(spark, data_dir).model(num_blocks=NUM_BLOCKS), read_table(spark, data_dir, "score_requests"))
@@ -134,13 +164,22 @@ def refit_with_tuned_params_job(spark: SparkSession, data_dir: str) -> DataFrame
                          F.lit(root).alias("store_root"))
 
 
+def _recommend_for_first(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    store = open_store(spark, data_dir)
+    label = store.users.where(F.col("user_id") == 0).select("user_name").first()
+    return recommend_for_user(store.model(num_blocks=NUM_BLOCKS, **params), store.items, store.reviews,
+                              0, label["user_name"] if label else None)
+
+
 def recommend_top_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewer 0's top 20 eligible games under the model trained on all clean reviews.
 
     The whole served path: clean and index the raw rows, build the catalog,
     train, then rank the eligible games for one reviewer.
     """
-    store = open_store(spark, data_dir)
-    label = store.users.where(F.col("user_id") == 0).select("user_name").first()
-    return recommend_for_user(store.model(num_blocks=NUM_BLOCKS), store.items, store.reviews,
-                              0, label["user_name"] if label else None)
+    return _recommend_for_first(spark, data_dir)
+
+
+def recommend_for_user_centered_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `recommend_top_games_job`, under the model of mean-centred ratings."""
+    return _recommend_for_first(spark, data_dir, center=True)

@@ -93,6 +93,10 @@ class ReviewStore:
             path = join_path(self.root, f"tuned-model-{len(found) + 1}")
         return found, path
 
+    @property
+    def has_tuned_model(self) -> bool:
+        return bool(self._tuned_paths()[0])
+
     def keep_tuned(self, model: FactorModel) -> str:
         """Save a tuned model under the root, beside earlier ones, and return its path."""
         _, path = self._tuned_paths()
