@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ludorank.operators.evaluation import evaluate_holdout, holdout_coverage, split_ratings
+from ludorank.operators.evaluation import evaluate_holdout, holdout_coverage, rmse, split_ratings, tune_model
 from ludorank.operators.factors import FactorModel
 from ludorank.operators.training import convergence_trace, solve_factors, train_als
 from ludorank.plans.store import open_store
@@ -75,11 +75,16 @@ def test_holdout_counts_add_up(spark, reviews):
     assert cov["test_rows"] == h.test_rows and cov["scorable_rows"] == h.scored_rows
 
 
-@pytest.mark.xfail(strict=True, reason="rank-10 factors without bias terms predict unseen games "
-                   "near zero for reviewers with few ratings; the mean predictor wins on these ratings")
-def test_holdout_beats_mean(spark, reviews):
-    h = evaluate_holdout(reviews, num_blocks=2)
-    assert h.rmse < h.baseline_rmse
+def test_tuning_picks_the_stronger_regularisation(spark, reviews):
+    """At both ranks the weaker one predicts unseen ratings worse, in the folds and on the test side."""
+    tuned, grid = tune_model(reviews, num_blocks=2)
+    errors = {(r["rank"], r["reg_param"]): r["mean_rmse"] for r in grid.collect()}
+    assert len(errors) == 4 and all(errors[k, 0.1] < errors[k, 0.01] for k in (10, 20))
+    assert (tuned.rank, tuned.reg_param) == min(errors, key=errors.get) and tuned.cv_rmse == min(errors.values())
+    assert tuned.model.rank == tuned.rank
+    assert tuned.test_rmse < evaluate_holdout(reviews, rank=tuned.rank, reg_param=0.01, num_blocks=2).rmse
+    scored = tuned.model.transform(split_ratings(reviews).where("side = 'test'"))
+    assert abs(rmse(scored).first()["rmse"] - tuned.test_rmse) < 1e-9
 
 
 def test_save_refuses_existing_folder_and_reload_scores_same(spark, scratch):
