@@ -31,6 +31,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -41,9 +42,9 @@ from ludorank.sources.tables import read_table
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PART_CHARACTERS = 1 << 16
-WINDOW_BYTES = 1 << 20
-STRETCH_BYTES = 512
-LINKS_AT_ONCE = 1 << 20
+WINDOW_BYTES = 1 << 18
+STRETCH_BYTES = 256
+LINKS_AT_ONCE = 1 << 18
 
 
 class ByteLevelVocabulary:
@@ -241,21 +242,27 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """A stored table from `align_texts` with n_best, the links that are the best of their b, and count_sum, all links' counts together."""
+    """A stored table from `align_texts` with counts in place of the linked ids.
+
+    n_best: the links that are the best of their b; count_sum: all links' counts together.
+    """
     # The pairs are bounded by the vocabularies (see above), so the driver can hand them to all tasks.
     known = link_counts(aligned).select(F.shiftleft("a", 32).bitwiseOR(F.col("b")).alias("pair"), "times", "best").orderBy("pair").toArrow()
     pair, times, best = (known.column(c).to_numpy().astype(np.int64) for c in ("pair", "times", "best"))
 
-    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [np.zeros((2, 0), np.int64)]
-            for linked, sizes in _pairs(*batch):
-                at, ends = np.searchsorted(pair, linked), np.cumsum([0, *sizes])
-                sums.append(np.array([np.diff(np.append(0, np.cumsum(x[at]))[ends]) for x in (best, times)]))
-            yield pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(sums, axis=1))), ["n_best", "count_sum"])
+            at = 0
+            for linked, sizes in _pairs(batch.column("linked_a"), batch.column("linked_b")):
+                found, ends = np.searchsorted(pair, linked), np.cumsum([0, *sizes])
+                sums = [pa.array(np.diff(np.append(0, np.cumsum(x[found]))[ends])) for x in (best, times)]
+                rows = batch.slice(at, len(sizes))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *sums], [*kept, "n_best", "count_sum"])
+                at += len(sizes)
 
-    found = F.arrow_udf(look_up, "n_best bigint, count_sum bigint")("linked_a", "linked_b")
-    return aligned.withColumn("_found", found).select(*aligned.columns, "_found.*")
+    kept = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
+    schema = StructType([f for f in aligned.schema if f.name in kept]).add("n_best", "long").add("count_sum", "long")
+    return aligned.mapInArrow(look_up, schema)
 
 
 def _digest(groups: str) -> str:
@@ -266,6 +273,6 @@ def align_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the two vocabularies in the folder that TOKENIZER_DIR names over every text of ``documents``."""
     paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_VOCABULARY, PIECE_VOCABULARY))
     aligned = stage(align_texts(read_table(spark, data_dir, "documents"), *paths, render=_digest), "aligned")
-    size = F.size("linked_a").cast("long")
-    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "n_best", "count_sum",
+    aligned = aligned.withColumn("n_links", F.size("linked_a").cast("long"))
+    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
                                             F.col("groups").alias("groups_sha256"))

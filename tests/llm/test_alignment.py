@@ -67,15 +67,16 @@ def test_equals_a_plain_comparison(spark, paths, expected):
     for (_, b), n in times.items():
         most[b] = max(most[b], n)
     docs = spark.createDataFrame([(i, t, "made up") for i, t in enumerate(texts)], "doc_id bigint, text string, groups string")
-    got = {r.doc_id: r for r in with_link_counts(stage(align_texts(docs, *paths), "aligned")).collect()}
-    assert len(got) == len(texts)
+    aligned = stage(align_texts(docs, *paths), "aligned")
+    got, counts = ({r.doc_id: r for r in x.collect()} for x in (aligned, with_link_counts(aligned)))
+    assert len(got) == len(counts) == len(texts)
     for i, groups in enumerate(expected):
         r = got[i]
         assert r.groups == as_text(groups), texts[i]
         assert (r.n_a, r.n_b) == tuple(sum(len(g[k]) for g in groups) for k in (0, 1))
         assert list(zip(r.linked_a, r.linked_b)) == [(a[-1], b[-1]) for a, b in groups]
-        assert r.count_sum == sum(times[a[-1], b[-1]] for a, b in groups)
-        assert r.n_best == sum(times[a[-1], b[-1]] == most[b[-1]] for a, b in groups)
+        assert counts[i].count_sum == sum(times[a[-1], b[-1]] for a, b in groups)
+        assert counts[i].n_best == sum(times[a[-1], b[-1]] == most[b[-1]] for a, b in groups)
 
 
 @pytest.mark.parametrize("part, window, stretch", [(5, 40, 3), (1, 1, 1), (30, 1000, 512)])
