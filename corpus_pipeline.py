@@ -20,7 +20,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Documents can be long; batches of ten thousand, the default, would strain the workers' memory.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     models = language_id.train(docs)
-    return language_id.identify(docs, models).where("not language.rejected").select(*docs.columns)
+    # Documents may have a column of any name, so they are kept apart from the answer.
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return language_id.identify(rows, models).where("not language.rejected").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
