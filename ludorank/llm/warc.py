@@ -40,6 +40,7 @@ from ludorank.sources.tables import read_table
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
 REVISIT_BYTES = 100
+IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED = "2026-01-01T00:00:00Z"
 INDEX = "page_id bigint, path string, frame int, start bigint, length bigint"
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload binary"
@@ -114,11 +115,13 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, digest: st
     """A response record, or a revisit of page ``refers_to`` without the payload."""
     http = _header([("Content-Type", "text/html;charset=utf-8"), ("Content-Length", str(len(payload)))], "HTTP/1.1 200 OK")
     block = http + (payload if refers_to is None else b"")
-    name = lambda page: None if page is None else f"<urn:page:{page}>"
+    # The payload is part of the name, as pages may repeat an id with other content.
+    name = lambda page: None if page is None else f"<urn:page:{page}:{digest}>"
     return _header([
         ("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", name(page_id) or f"<{uuid.uuid4().urn}>"),
         ("WARC-Target-URI", url), ("WARC-Date", CAPTURED), ("WARC-Payload-Digest", f"sha256:{digest}"),
-        ("WARC-Refers-To", name(refers_to)), ("Content-Type", "application/http;msgtype=response"),
+        ("WARC-Refers-To", name(refers_to)),
+        ("WARC-Profile", None if refers_to is None else IDENTICAL_PAYLOAD), ("Content-Type", "application/http;msgtype=response"),
         ("Content-Length", str(len(block)))], "WARC/1.1") + block + b"\r\n\r\n"
 
 
@@ -126,7 +129,7 @@ def parse_record(record: bytes) -> tuple:
     """page_id, url, type, refers_to, digest and payload of a record; a revisit has no payload."""
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page = lambda k: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(k, ""))) else None
+    page = lambda k: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+):\w+>", fields.get(k, ""))) else None
     kind = fields["WARC-Type"]
     payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2] if kind == "response" else None
     return (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, page("WARC-Refers-To"),

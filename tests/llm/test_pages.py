@@ -35,6 +35,14 @@ def test_archives_give_every_page_back(spark, scratch, monkeypatch):
     assert whole.startswith(b"WARC/1.1\r\n")
 
 
+def test_revisits_name_their_profile_and_record():
+    first, again = (warc.make_record(page, "http://a.example/", b"same", "abc", to) for page, to in ((1, None), (2, 1)))
+    field = lambda record, name: dict(line.split(b": ", 1) for line in record.partition(b"\r\n\r\n")[0].split(b"\r\n")[1:]).get(name)
+    assert field(again, b"WARC-Refers-To") == field(first, b"WARC-Record-ID")
+    assert field(again, b"WARC-Profile").endswith(b"/revisit/identical-payload-digest") and field(first, b"WARC-Profile") is None
+    assert field(warc.make_record(1, None, b"other", "def", None), b"WARC-Record-ID") != field(first, b"WARC-Record-ID")
+
+
 def test_no_pages(spark, scratch):
     none = spark.createDataFrame([], PAGES)
     assert warc.read_archives(warc.write_archives(none, f"file://{scratch}/archive")).count() == 0
