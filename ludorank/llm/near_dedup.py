@@ -14,14 +14,14 @@ and its smallest document id names it.
 2. Texts with the same set are one node from here on, however many there are.
 3. Every node is compared with the smallest node it shares a band key with,
    which joins most groups at a cost linear in their size.
-4. Band keys whose nodes are still in different groups are compared pairwise
-   inside tasks, by signature, in blocks of bounded size. A pair of different
-   groups is of interest if its estimated similarity is within four standard
-   deviations of the threshold. At first each node leaves with its closest
-   partner alone, which joins most of what is left of a large group.
-5. The comparison is repeated for the groups that are still apart, and now all
-   pairs of interest leave their tasks.
-6. Each link is confirmed on the two full sets.
+4. Where a band key's nodes are still in different groups, they meet in blocks
+   of bounded size inside tasks, and each leaves with its closest partner by
+   signature. That joins most of what is left of a large group.
+5. Nodes still apart from others with their band key are joined on their rarest
+   shingles. Two sets just similar enough can't differ in all of these, so pages
+   that share a template, but not enough of it to be linked, never meet. Of the
+   pairs found, those with a common band key remain.
+6. Each link of steps 3 to 5 is confirmed on the two full sets.
 
 Ids may be null or repeated and texts null, empty or very long: a document
 without words has the empty set and is linked with nothing, not even with its
@@ -30,7 +30,7 @@ like; a document without an id can link others but never names a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,7 @@ PERMUTATIONS = 128
 SAMPLES = 2 * PERMUTATIONS
 MISSED = 1e-4
 BLOCK_NODES = 1024
+COUNTERS = 1 << 20
 
 _FACTORS = np.random.Generator(np.random.PCG64(21)).integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 
@@ -127,16 +128,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], ["node", "members"])
 
 
-def _all_close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by unit, all pairs of nodes of different groups with close signatures."""
-    for rows, cuts in _whole_units(batches):
-        yield _pairs(rows, cuts, percent, closest=False)
-
-
 def _closest(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Of the pairs of `_all_close`, each node's closest in each unit."""
+    """From rows sorted by unit, each node with its closest partner of another group, if their signatures are close."""
     for rows, cuts in _whole_units(batches):
-        yield _pairs(rows, cuts, percent, closest=True)
+        yield _partners(rows, cuts, percent)
 
 
 def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -154,38 +149,54 @@ def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield rest, np.array([0, len(rest)])
 
 
-def _pairs(rows: pa.Table, cuts: np.ndarray, percent: int, closest: bool) -> pa.RecordBatch:
+def _partners(rows: pa.Table, cuts: np.ndarray, percent: int) -> pa.RecordBatch:
     rows = rows.combine_chunks()
-    node, group, band, block = (rows.column(c).to_numpy() for c in ("node", "comp", "band", "block"))
+    node, group, size = (rows.column(c).to_numpy() for c in ("node", "comp", "n_shingles"))
     samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint8).reshape(len(node), -1)
-    keys = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-    size, least = rows.column("n_shingles").to_numpy(), estimate_floor(percent) * samples.shape[1]
-    cross = rows.column("cross").to_numpy(zero_copy_only=False)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    least = estimate_floor(percent) * samples.shape[1]
     best, partner = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
     for a, b in zip(cuts[:-1], cuts[1:]):
         for i in range(a, b - 1):
             j = np.arange(i + 1, b)
             j = j[(group[j] != group[i]) & (100 * np.minimum(size[j], size[i]) >= percent * np.maximum(size[j], size[i]))]
-            if cross[i]:
-                j = j[block[j] != block[i]]
             alike = (samples[j] == samples[i]).sum(axis=1)
             close = alike >= least
             j, alike = j[close], alike[close]
-            if closest and len(j):
+            if len(j):
                 nearer = alike > best[j]
                 best[j[nearer]], partner[j[nearer]] = alike[nearer], i
                 if alike.max() > best[i]:
                     best[i], partner[i] = alike.max(), j[alike.argmax()]
-            elif len(j):
-                # A pair that shares several band keys leaves from the first of them.
-                j = j[(keys[j] == keys[i]).argmax(axis=1) == band[i]]
-                left.append(np.full(len(j), node[i]))
-                right.append(node[j])
-    if closest:
-        found = np.flatnonzero(best)
-        left, right = [node[found]], [node[partner[found]]]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+    found = np.flatnonzero(best)
+    return pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(node[partner[found]])], ["a", "b"])
+
+
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values.view(np.uint64) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many members of all sets fall to each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_slots(batch.column("members").flatten().to_numpy()), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest members of each set: as many as it can lack of a similar set, and one more.
+
+    ``rest`` is how many members the set has from this one on, in order of frequency.
+    """
+    for batch in batches:
+        for node, members in zip(batch.column("node").to_pylist(), batch.column("members")):
+            values = members.values.to_numpy()
+            first = len(values) - -(-percent * len(values) // 100) + 1
+            order = np.lexsort((values, counts[_slots(values)]))[:first]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(values[order]), pa.array(np.full(first, node)), pa.array(np.full(first, len(values))),
+                pa.array(len(values) - np.arange(first))], ["member", "node", "size", "rest"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,25 +209,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _open_pairs(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compare: Callable, percent: int) -> DataFrame:
-    """What ``compare`` finds among nodes that share a band key and aren't in one group yet."""
+def _undecided(meetings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes and their groups (comp) by band key, where a key's nodes aren't in one group yet."""
     placed = (meetings.join(groups, "node", "left")
               .select("bucket", "node", F.coalesce("root", "node").alias("comp")))
-    undecided = (placed.groupBy("bucket")
-                 .agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.count(F.lit(1)).alias("size"))
-                 .where("low != high").select("bucket", F.ceil(F.col("size") / BLOCK_NODES).cast("int").alias("blocks")))
-    # A large bucket is compared block against block; each node goes to every unit that holds its block.
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    units = (placed.join(undecided, "bucket").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "comp", "block", (F.col("block") != F.col("other")).alias("cross"),
-                     F.shiftrightunsigned("bucket", 32).cast("int").alias("band"),
-                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
-    rows = units.join(nodes, "node").repartition("unit").sortWithinPartitions("unit")
-    pairs = rows.mapInArrow(lambda batches: compare(batches, percent), "a bigint, b bigint")
+    apart = (placed.groupBy("bucket").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.count(F.lit(1)).alias("size"))
+             .where("low != high").select("bucket", "size"))
+    return placed.join(apart, "bucket")
+
+
+def _closest_pairs(undecided: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Each undecided node with its closest partner in a block of every band key."""
+    # The blocks of a large key differ from those of the next, so nodes apart in one can meet in another.
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / BLOCK_NODES))
+    units = undecided.select("node", "comp", F.xxhash64("bucket", block).alias("unit"))
+    rows = units.join(sketches.drop("bands"), "node").repartition("unit").sortWithinPartitions("unit")
+    pairs = rows.mapInArrow(lambda batches: _closest(batches, percent), "a bigint, b bigint")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _rare_pairs(undecided: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs of undecided nodes of different groups that share a band key and can be similar enough.
+
+    With members in order of frequency, a pair shares at most what follows its
+    first common member in either set. So the smaller set of a similar pair has
+    that member among its very rarest, and members that a whole template shares
+    bring no pairs. Frequencies come from a fixed number of counters; members
+    that share a counter only make the order less sharp.
+    """
+    nodes = stage(undecided.select("node", "comp").distinct(), "undecided")
+    open_sets = sets.join(nodes.select("node"), "node")
+    counts = np.zeros(COUNTERS, np.int64)
+    for slot, n in open_sets.mapInArrow(_count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n")).toPandas().to_numpy():
+        counts[slot] = n
+    rarest = stage(open_sets.mapInArrow(lambda batches: _rarest(batches, counts, percent),
+                                        "member bigint, node bigint, size bigint, rest bigint").join(nodes, "node"), "rarest")
+    one, two = rarest.alias("one"), rarest.alias("two")
+    smaller = one.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    met = smaller.join(two, (F.col("one.member") == F.col("two.member")) & (F.col("one.comp") != F.col("two.comp"))
+                       & (F.struct("one.size", "one.node") < F.struct("two.size", "two.node"))
+                       & ((100 + percent) * F.least("one.rest", "two.rest") >= percent * (F.col("one.size") + F.col("two.size"))))
+    pairs = met.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+    of_a, of_b = (sketches.select(F.col("node").alias(x), F.col("bands").alias(f"bands_{x}")) for x in ("a", "b"))
+    same_key = F.exists(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), lambda same: same)
+    return pairs.join(of_a, "a").join(of_b, "b").where(same_key).select("a", "b")
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, similar_percent: int) -> DataFrame:
     """One row per document: doc_id, text_hash, n_shingles and comp, its group, which is null without words."""
     length = band_samples(similar_percent)
@@ -242,9 +280,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, similar_percent: int)
     stars = meetings.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     groups = components(_confirmed(stars, sets, similar_percent))
     sketches = candidates.select("node", "n_shingles", "bands", "samples")
-    for compare in (_closest, _all_close):
-        pairs = _open_pairs(meetings, groups, sketches, compare, similar_percent)
-        groups = components(groups.union(_confirmed(pairs, sets, similar_percent)))
+    pairs = _closest_pairs(_undecided(meetings, groups), sketches, similar_percent)
+    groups = components(groups.union(_confirmed(pairs, sets, similar_percent)))
+    pairs = _rare_pairs(_undecided(meetings, groups), sets, sketches, similar_percent)
+    groups = components(groups.union(_confirmed(pairs, sets, similar_percent)))
 
     rooted = copies.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("comp"))
     return stage(rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")

@@ -95,15 +95,34 @@ def test_similarities_out_of_range_are_refused(percent):
 def test_each_node_leaves_with_its_closest_partner():
     texts = [t for t in made_up_texts()[:60:6]] + made_up_texts()[:60]
     values, bounds = shingle_sets(pa.array(texts))
-    samples, n = near_dedup.signatures(values, bounds), len(texts)
-    unit = pa.table({"node": range(n), "comp": range(n), "block": [0] * n, "cross": [False] * n, "band": [0] * n, "unit": [1] * n,
-                     "n_shingles": bounds[1:] - bounds[:-1], "bands": pa.array([[0] * 32] * n, pa.list_(pa.int32())),
-                     "samples": [x.astype("uint8").tobytes() for x in samples]}).to_batches()
-    every = {(r["a"], r["b"]) for part in near_dedup._all_close(unit, 85) for r in part.to_pylist()}
-    nearest = [(r["a"], r["b"]) for part in near_dedup._closest(unit, 85) for r in part.to_pylist()]
-    assert len(nearest) <= n < len(every)
-    assert {tuple(sorted(p)) for p in nearest} <= every
-    assert {a for a, _ in nearest} == {x for pair in every for x in pair}
+    samples, size = near_dedup.signatures(values, bounds).astype("uint8"), bounds[1:] - bounds[:-1]
+    n = len(texts)
+    unit = pa.table({"node": range(n), "comp": range(n), "unit": [1] * n, "n_shingles": size,
+                     "samples": [x.tobytes() for x in samples]}).to_batches()
+    alike = lambda i, j: (samples[i] == samples[j]).sum() * (i != j and 100 * min(size[i], size[j]) >= 85 * max(size[i], size[j]))
+    nearest = {r["a"]: r["b"] for part in near_dedup._closest(unit, 85) for r in part.to_pylist()}
+    for i in range(n):
+        best = max(alike(i, j) for j in range(n))
+        assert (i in nearest) == (best >= near_dedup.estimate_floor(85) * near_dedup.SAMPLES)
+        assert i not in nearest or alike(i, nearest[i]) == best
+
+
+def test_pages_of_one_template_stay_apart_at_linear_cost(spark, monkeypatch):
+    """800 made-up pages, 80% alike, and 20 that differ from one of these in a word."""
+    template = " ".join(f"t{i}" for i in range(204))
+    texts = [template + "".join(f" p{k}w{i}" for i in range(25)) for k in range(800)]
+    texts += [texts[k].replace(f"p{k}w20", "x") for k in range(20)]
+    confirmed, checked = near_dedup._confirmed, []
+
+    def counting(pairs, sets, percent):
+        checked.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    docs = spark.createDataFrame([(i, t, None, "x", i) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_copies(docs, similar_percent=85).collect()}
+    assert got == {i: i % 800 for i in range(820)}
+    assert sum(checked) < 10_000, checked
 
 
 def test_components_of_a_long_chain(spark):
