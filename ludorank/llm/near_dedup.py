@@ -48,6 +48,7 @@ SAMPLES = 2 * PERMUTATIONS
 MISSED = 1e-4
 BLOCK_NODES = 1024
 COUNTERS = 1 << 20
+OFTEN = 100
 
 _FACTORS = np.random.Generator(np.random.PCG64(21)).integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 
@@ -261,7 +262,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, similar_percent: int)
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     hashed = own.withColumn("text_hash", F.xxhash64("text"))
     rows = stage(hashed.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda batches: _sketch(batches, length), _SKETCH), "sketches")
-    copies = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"))
+    copies = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("size"))
     nodes = rows.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
 
     met = nodes.select(F.col("row").alias("node"), F.posexplode("bands").alias("band", "key")).select(
@@ -285,8 +286,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, similar_percent: int)
     pairs = _rare_pairs(_undecided(meetings, groups), sets, sketches, similar_percent)
     groups = components(groups.union(_confirmed(pairs, sets, similar_percent)))
 
-    rooted = copies.join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("comp"))
-    return stage(rows.select("doc_id", "text_hash", "n_shingles", "set_key").join(rooted, "set_key", "left").drop("set_key"), "placed")
+    rooted = copies.join(groups, "node", "left").select("set_key", "size", F.coalesce("root", "node").alias("comp"))
+    # Sets of many rows are looked up by broadcast, so that no task gets all rows of one.
+    often = small(stage(rooted.where(F.col("size") > OFTEN).select("set_key", "comp"), "frequent-sets"))
+    own = rows.select("doc_id", "text_hash", "n_shingles", "set_key")
+    placed = own.join(often, "set_key").unionByName(
+        own.join(often, "set_key", "left_anti").join(rooted.where(F.col("size") <= OFTEN).drop("size"), "set_key", "left"))
+    return stage(placed.drop("set_key"), "placed")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
