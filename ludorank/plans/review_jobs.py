@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorank.functions.formatting import json_record
-from ludorank.operators import catalog, cleaning, directory, profiling
+from ludorank.operators import catalog, cleaning, directory, profiling, quality
 from ludorank.operators.evaluation import holdout_coverage, split_ratings
 from ludorank.operators.recommend import unrated_candidates, user_candidates, user_history
 from ludorank.plans.prepare import index_game_names
@@ -319,6 +319,12 @@ def rows_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                "avg_rating").alias("json"))
 
 
+def rank_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with ratings adjusted for each game's reviewers, and ranks of games with at least 200 reviews."""
+    store = _store(spark, data_dir)
+    return quality.rank_games(store.reviews, store.items)
+
+
 # ---------------------------------------------------------------- profiling
 def dataset_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct reviewers, games and pairs, and rows repeating a pair."""

@@ -32,6 +32,11 @@ def _check(audit, what: str) -> DataFrame:
     return audit.table
 
 
+def write_audited(df: DataFrame, path: str, what: str) -> DataFrame:
+    """Write a table and read it back; raises RuntimeError if the row counts differ."""
+    return _check(write_parquet_audited(df, path), what)
+
+
 @dataclass
 class ReviewStore:
     """Stored tables of one build; catalog, users and model are built on first use."""
@@ -119,17 +124,21 @@ def build_review_store(raw: DataFrame, root: str, overwrite: bool = False) -> Re
 
 
 def _read_json(spark: SparkSession, path: str) -> dict | None:
-    """A small JSON file that `_write_json` completed, or None."""
+    """A small JSON file that `write_json` completed, or None."""
     return json.loads(spark.read.text(path).first()[0]) if path_exists(spark, join_path(path, "_SUCCESS")) else None
 
 
-def _write_json(spark: SparkSession, path: str, content: dict, overwrite: bool = False) -> None:
+def write_json(spark: SparkSession, path: str, content: dict, overwrite: bool = False) -> None:
+    """A small JSON file, complete once it has its `_SUCCESS` mark."""
     line = spark.createDataFrame([(json.dumps(content),)], "value string").coalesce(1)
     line.write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
 def store_updates(spark: SparkSession, root: str) -> tuple[str, list[dict]]:
-    """Where updates of the store's present build are listed, and those applied, oldest first."""
+    """Where updates of the store's present build are listed, and those applied, oldest first.
+
+    An update without a folder is part of the build's own tables.
+    """
     build = _read_json(spark, join_path(root, "build"))
     listed, found = join_path(root, "updates", build["id"] if build else "first"), []
     while update := _read_json(spark, join_path(listed, str(len(found) + 1))):
@@ -143,7 +152,7 @@ def load_store(spark: SparkSession, root: str) -> ReviewStore:
     Nothing is cleaned or trained again: ``model()`` without parameters is the stored model.
     """
     _, updates = store_updates(spark, root)
-    folders = [root, *(join_path(root, u["folder"]) for u in updates)]
+    folders = [root, *(join_path(root, u["folder"]) for u in updates if u["folder"])]
     reviews = spark.read.parquet(*(join_path(f, "reviews") for f in folders))
     store = ReviewStore(root, reviews, {"rows_kept": reviews.count()})
     for name in ("items", "users"):
@@ -190,11 +199,11 @@ def update_store(export: DataFrame, root: str, rounds: int = 2, reg_param: float
         return None
     store, name = load_store(spark, root), f"update-{uuid.uuid4().hex[:12]}"
     folder = join_path(root, name)
-    write = lambda df, table: _check(write_parquet_audited(df, join_path(folder, table)), table)
+    write = lambda df, table: write_audited(df, join_path(folder, table), table)
 
     rows = write(_new_reviews(store, export), "reviews")
     write(merge_stats(store.users, user_table(rows)), "users")
-    old = spark.read.parquet(join_path(root, updates[-1]["folder"], "name_stats")) if updates else item_name_stats(store.reviews)
+    old = spark.read.parquet(join_path(root, updates[-1]["folder"], "name_stats")) if updates and updates[-1]["folder"] else item_name_stats(store.reviews)
     write(catalog_from_name_stats(write(merge_stats(old, item_name_stats(rows)), "name_stats")), "items")
 
     before, triples = store.model(), ["user_id", "game_id", "rating"]
@@ -206,7 +215,7 @@ def update_store(export: DataFrame, root: str, rounds: int = 2, reg_param: float
     if rmse_before is not None and not rmse_after < rmse_before:
         raise RuntimeError(f"training on all reviews left the error on the new ones at {rmse_after}, from {rmse_before}")
     entry = {"export": digest, "folder": name, "rmse_before": rmse_before, "rmse_after": rmse_after}
-    _write_json(spark, join_path(listed, str(len(updates) + 1)), entry)
+    write_json(spark, join_path(listed, str(len(updates) + 1)), entry)
     return entry
 
 
@@ -254,5 +263,5 @@ def build_store(raw: DataFrame, root: str, overwrite: bool = False, **model_para
               ("users", store.row_count("users")),
               ("user_factors", model.user_count()),
               ("item_factors", model.item_count())]
-    _write_json(spark, join_path(root, "build"), {"id": uuid.uuid4().hex[:12]}, overwrite)
+    write_json(spark, join_path(root, "build"), {"id": uuid.uuid4().hex[:12]}, overwrite)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
