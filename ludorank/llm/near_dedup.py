@@ -47,7 +47,7 @@ PERMUTATIONS = 128
 SAMPLES = 2 * PERMUTATIONS
 MISSED = 1e-4
 BLOCK_NODES = 1024
-COUNTERS = 1 << 20
+COUNTERS = 1 << 17
 OFTEN = 100
 
 _FACTORS = np.random.Generator(np.random.PCG64(21)).integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
@@ -240,9 +240,9 @@ def _rare_pairs(undecided: DataFrame, sets: DataFrame, sketches: DataFrame, perc
     """
     nodes = stage(undecided.select("node", "comp").distinct(), "undecided")
     open_sets = sets.join(nodes.select("node"), "node")
+    used = open_sets.mapInArrow(_count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
-    for slot, n in open_sets.mapInArrow(_count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n")).toPandas().to_numpy():
-        counts[slot] = n
+    counts[used.column("slot").to_numpy()] = used.column("n").to_numpy()
     rarest = stage(open_sets.mapInArrow(lambda batches: _rarest(batches, counts, percent),
                                         "member bigint, node bigint, size bigint, rest bigint").join(nodes, "node"), "rarest")
     one, two = rarest.alias("one"), rarest.alias("two")
