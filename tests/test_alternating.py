@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from ludorank.operators import alternating, training
+from ludorank.operators import alternating, evaluation, training
 
 ROWS = [(u, g, float((u * g) % 7 + 1)) for u in range(9) for g in range(5, 12) if (u + g) % 3] + [(2, 5, 9.0), (2, 5, 1.0), (8, 40, 3.0)]
 
@@ -37,6 +37,16 @@ def test_a_round_solves_both_sides_without_the_fold_left_out(spark, monkeypatch)
     assert fit.held_rows == 1  # reviewers of the fold left out are unknown, but for the one who also rated game 40
 
 
+def test_the_trace_and_the_grid_need_no_fit_per_round_or_model_tables(spark, monkeypatch):
+    monkeypatch.setattr(training, "train_als", None)
+    monkeypatch.setattr(evaluation, "CrossValidator", None)
+    triples = spark.createDataFrame(ROWS, "user_id int, game_id int, rating double")
+    losses = [r["loss"] for r in training.convergence_trace(triples, rounds=3, rank=2).orderBy("round").collect()]
+    assert len(losses) == 3 and losses == sorted(losses, reverse=True)
+    grid = evaluation.cross_validate(triples, ranks=(2,), reg_params=(0.1, 1.0), max_iter=2).collect()
+    assert [(r["rank"], r["reg_param"]) for r in grid] == [(2, 0.1), (2, 1.0)] and all(r["mean_rmse"] > 0 for r in grid)
+
+
 def test_more_games_than_the_limit_train_the_same_kind_of_model(spark):
     triples = spark.createDataFrame(ROWS, "user_id int, game_id int, rating double")
     for limit in (3, 100):
