@@ -1,5 +1,7 @@
 """Training by one pass over the ratings per round, against plain least squares on made-up ratings."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -53,3 +55,18 @@ def test_more_games_than_the_limit_train_the_same_kind_of_model(spark):
         model = training.train_als(triples, rank=2, game_limit=limit)
         assert model.user_count() == 9 and model.item_count() == 8
         assert training.training_loss(model, triples)[1] < 2.5
+
+
+def test_rounds_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := f.rsplit("/", 1)[-1]).startswith("shuffle_")}
+    triples = spark.createDataFrame(ROWS, "user_id int, game_id int, rating double")
+    packed = alternating.pack_ratings(triples, "user_id", "game_id", "rating", 100, 3)
+    before, games = shuffled(), alternating.start_vectors(len(packed.game_ids), 2, 1)
+    for _ in range(3):
+        games, _ = alternating.item_step(packed, games, 0.1)
+    end = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not left
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
