@@ -57,16 +57,31 @@ def test_more_games_than_the_limit_train_the_same_kind_of_model(spark):
         assert training.training_loss(model, triples)[1] < 2.5
 
 
+def _shuffle_files(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+    return {name for f in files if (name := f.rsplit("/", 1)[-1]).startswith("shuffle_")}
+
+
+def _shuffles_left(spark, before, expected=0):
+    """Shuffles whose files are still there after some seconds, since Spark deletes them in the background."""
+    end = time.monotonic() + 20
+    while len(left := {f.split("_")[1] for f in _shuffle_files(spark) - before}) > expected and time.monotonic() < end:
+        time.sleep(0.1)
+    return len(left)
+
+
 def test_rounds_leave_no_shuffle_files(spark):
-    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
-    shuffled = lambda: {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := f.rsplit("/", 1)[-1]).startswith("shuffle_")}
     triples = spark.createDataFrame(ROWS, "user_id int, game_id int, rating double")
     packed = alternating.pack_ratings(triples, "user_id", "game_id", "rating", 100, 3)
-    before, games = shuffled(), alternating.start_vectors(len(packed.game_ids), 2, 1)
+    before, games = _shuffle_files(spark), alternating.start_vectors(len(packed.game_ids), 2, 1)
     for _ in range(3):
         games, _ = alternating.item_step(packed, games, 0.1)
-    end = time.monotonic() + 20
-    while (left := shuffled() - before) and time.monotonic() < end:
-        time.sleep(0.1)
-    assert not left
+    assert _shuffles_left(spark, before) == 0
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_packing_leaves_only_the_counts_of_games(spark, monkeypatch):
+    monkeypatch.setattr(alternating, "_KEPT_CELLS", 0)
+    triples, before = spark.createDataFrame(ROWS, "user_id int, game_id int, rating double"), _shuffle_files(spark)
+    alternating.pack_ratings(triples, "user_id", "game_id", "rating", 100, 3)
+    assert _shuffles_left(spark, before, 3) <= 3
