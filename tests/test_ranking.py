@@ -9,7 +9,7 @@ from helpers import reviews_frame
 from ludorank.operators import recommend as rec
 from ludorank.operators.evaluation import rmse
 from ludorank.operators.factors import FactorModel
-from ludorank.operators.topk import rank_for_queries, rank_over_partitions
+from ludorank.operators.topk import add_better, keep_best, rank_for_queries, rank_over_partitions
 
 FACTORS = "id int, features array<float>"
 
@@ -198,3 +198,13 @@ def test_cold_start_rule_can_be_switched(spark):
     assert np.isnan(kept["prediction"])
     with pytest.raises(ValueError):
         model.with_cold_start("zero")
+
+
+def test_better_candidates_enter_the_lists_in_any_order_of_ids():
+    rng = np.random.default_rng(5)
+    score, ids = rng.integers(0, 9, (6, 400)).astype(np.float32), rng.permutation(400)
+    best_s, best_c = keep_best(score[:, :20], np.broadcast_to(ids[:20], (6, 20)), 5)
+    for at in range(20, 400, 19):
+        add_better(best_s, best_c, score[:, at:at + 19], ids[at:at + 19])
+    for row, s, c in zip(score, best_s, best_c):
+        assert [*zip(-s, c)] == sorted(zip(-row, ids))[:5]
