@@ -9,7 +9,7 @@ from helpers import reviews_frame
 from ludorank.operators import recommend as rec
 from ludorank.operators.evaluation import rmse
 from ludorank.operators.factors import FactorModel
-from ludorank.operators.topk import add_better, keep_best, rank_for_queries, rank_over_partitions
+from ludorank.operators.topk import add_better, keep_best, rank_for_queries, rank_over_partitions, top_per_row
 
 FACTORS = "id int, features array<float>"
 
@@ -208,3 +208,17 @@ def test_better_candidates_enter_the_lists_in_any_order_of_ids():
         add_better(best_s, best_c, score[:, at:at + 19], ids[at:at + 19])
     for row, s, c in zip(score, best_s, best_c):
         assert [*zip(-s, c)] == sorted(zip(-row, ids))[:5]
+
+
+def test_few_entries_of_long_rows_are_sorted(monkeypatch):
+    rng, sort, sorted_rows = np.random.default_rng(6), np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or sort(keys))
+    monkeypatch.setattr(np, "partition", lambda a, kth, axis, part=np.partition: sorted_rows.append(a.size) or part(a, kth, axis=axis))
+    score, own, ids = rng.integers(0, 5000, (4, 20_003)).astype(np.float32), rng.integers(-1, 3, (4, 20_003)), np.arange(20_003)
+    score[:, ::3] = -np.inf
+    score[3, 2:] = -np.inf
+    r, c, _ = top_per_row(score, own, ids, np.array([20, 7, 0, 20]))
+    for row, take in enumerate((20, 7, 0, 20)):
+        want = sorted((-s, o, i) for s, o, i in zip(score[row], own[row], ids) if np.isfinite(s))[:take]
+        assert [*c[r == row]] == [i for _, _, i in want]
+    assert sum(sorted_rows) < score.size / 10
