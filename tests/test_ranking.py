@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import reviews_frame
 from ludorank.operators import recommend as rec
+from ludorank.operators import topk
 from ludorank.operators.evaluation import rmse
 from ludorank.operators.factors import FactorModel
 from ludorank.operators.topk import add_better, keep_best, rank_for_queries, rank_over_partitions, top_per_row
@@ -222,3 +223,27 @@ def test_few_entries_of_long_rows_are_sorted(monkeypatch):
         want = sorted((-s, o, i) for s, o, i in zip(score[row], own[row], ids) if np.isfinite(s))[:take]
         assert [*c[r == row]] == [i for _, _, i in want]
     assert sum(sorted_rows) < score.size / 10
+
+
+def _scored_cells(monkeypatch) -> list:
+    sizes, reaching = [], topk._reaching
+    monkeypatch.setattr(topk, "_reaching", lambda score, least: sizes.append(score.size) or reaching(score, least))
+    return sizes
+
+
+def test_games_out_of_reach_are_not_scored(monkeypatch):
+    rng, sizes = np.random.default_rng(7), _scored_cells(monkeypatch)
+    vecs = rng.integers(1, 9, (6000, 3)) / 8 * np.where(rng.random(6000) < 0.05, 4.0, 1.0)[:, None]
+    vecs[5] = np.nan
+    q, weights, ids = rng.integers(1, 9, (700, 3)) / 8, rng.integers(0, 3, 6000).astype(float), np.arange(0, 12000, 2)
+    rated = [rng.choice(12000, 40, replace=False).astype(np.int32) for _ in q]
+    asked = pd.DataFrame({"user_id": range(700), "_qvec": list(q), "_n": [20, 0, 3, 7] * 175, "_min_weight": pd.array([None, 2] * 350, "Int64"),
+                          "_exclude": [False, False, True, True, True] * 140, "_rated_ids": rated, "_rated_vals": [np.arange(40) % 11.0] * 700})
+    got = topk._rank_rows(asked, {"ids": ids, "tiles": topk.in_tiles(vecs), "weights": weights, "offset": 0.5}, ["user_id"])
+    got = {u: [*zip(g["rank"], g["cand_id"], g["rating"], g["prediction"])] for u, g in got.groupby("user_id")}
+    for u, n, least, exclude, known in zip(*(asked[c] for c in ("user_id", "_n", "_min_weight", "_exclude", "_rated_ids"))):
+        own, score = dict(zip(known, np.arange(40) % 11.0)), (vecs @ q[u] + 0.5).astype(np.float32)
+        fits = np.isfinite(score) & (weights >= (0 if pd.isna(least) else least))
+        want = sorted((-s, own.get(i, -1.0), i) for s, i in zip(score[fits], ids[fits]) if not (exclude and i in own))[:n]
+        assert got.get(u, []) == [(k, i, r, -s) for k, (s, r, i) in enumerate(want, 1)]
+    assert 0 < sum(sizes) < len(q) * len(vecs) / 3
