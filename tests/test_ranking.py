@@ -247,3 +247,15 @@ def test_games_out_of_reach_are_not_scored(monkeypatch):
         want = sorted((-s, own.get(i, -1.0), i) for s, i in zip(score[fits], ids[fits]) if not (exclude and i in own))[:n]
         assert got.get(u, []) == [(k, i, r, -s) for k, (s, r, i) in enumerate(want, 1)]
     assert 0 < sum(sizes) < len(q) * len(vecs) / 3
+
+
+def test_reviewers_out_of_reach_are_not_scored(monkeypatch):
+    rng, sizes = np.random.default_rng(8), _scored_cells(monkeypatch)
+    reviewers, games = rng.integers(1, 9, (9000, 3)) / 8, rng.integers(1, 9, (600, 3)) / 8
+    reviewers[::30] *= 4
+    best_s, best_c = np.full((600, 10), -np.inf, np.float32), np.full((600, 10), 9000)
+    for at in (0, 4500):
+        topk._add_batch(best_s, best_c, games, np.arange(at, at + 4500), reviewers[at:at + 4500], 0.0)
+    for score, s, c in zip((games @ reviewers.T).astype(np.float32), best_s, best_c):
+        assert [*zip(-s, c)] == sorted(zip(-score, range(9000)))[:10]
+    assert 0 < sum(sizes) < len(games) * len(reviewers) / 3
