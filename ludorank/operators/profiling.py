@@ -16,6 +16,9 @@ from ludorank.operators.indexing import dense_rank_by
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT
 from ludorank.sources.reviews import RAW_REVIEW_COLUMNS
 
+# Rows that a task groups by reviewer and game at once.
+_TASK_ROWS = 250_000
+
 
 def dataset_counts(reviews: DataFrame) -> DataFrame:
     """Rows, distinct reviewers, games and pairs, and rows that repeat a pair.
@@ -116,8 +119,13 @@ def key_subset(reviews: DataFrame, column: str = "user_id", n: int = 3) -> DataF
 
 
 def repeated_pairs_report(reviews: DataFrame) -> DataFrame:
-    """(user_id, game_id) pairs with two or more rows: times and the spread of ratings."""
-    return (reviews.groupBy("user_id", "game_id")
+    """(user_id, game_id) pairs with two or more rows: times and the spread of ratings.
+
+    Nearly every row is a pair of its own, so a task's memory follows its rows. They are
+    shuffled once, to as many tasks as keep each at about `_TASK_ROWS`.
+    """
+    parts = max(reviews.sparkSession.sparkContext.defaultParallelism, -(-reviews.count() // _TASK_ROWS))
+    return (reviews.select("user_id", "game_id", "rating").repartition(parts, "user_id", "game_id").groupBy("user_id", "game_id")
             .agg(F.count(F.lit(1)).alias("times"),
                  F.count_distinct("rating").alias("distinct_ratings"),
                  F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from helpers import reviews_frame
 from ludorank.operators import directory, profiling
 from ludorank.operators.cleaning import clean_reviews
 from ludorank.operators.recommend import recommend_for_all_users, user_history
@@ -56,3 +57,12 @@ def test_ranking_scores_in_batches_without_pairs(spark, store):
     assert isinstance(model, FactorModel)
     text = plan(recommend_for_all_users(model, 10))
     assert "MapInPandas" in text and not any(n in text for n in NESTED)
+
+
+def test_repeated_pairs_are_shuffled_once_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "_TASK_ROWS", 10)
+    rows = [(f"u{i % 60}", i % 60, 5.0 + i // 120, "g", i % 60) for i in range(1000)]
+    report = profiling.repeated_pairs_report(reviews_frame(spark, rows))
+    assert plan(report).count("hashpartitioning") == 1
+    assert "hashpartitioning(user_id" in plan(report) and ", 100)" in plan(report)
+    assert report.count() == 60
