@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from ludorank.operators.factors import FactorModel
 from ludorank.operators.joins import BROADCAST_ROW_LIMIT
 from ludorank.operators.recommend import recommend_for_all_users
-from ludorank.operators.topk import as_matrix, keep_best
+from ludorank.operators.topk import add_better, as_matrix, keep_best
 
 MAX_CLUSTERS = 1024
 
@@ -110,6 +110,9 @@ def approx_recommend_for_all_users(model: FactorModel, k: int = 10, probe: int |
                 if len(rows) == 0:
                     continue
                 s = (u @ d["vecs"][rows].T + d["offset"]).astype(np.float32)
+                if best_s.shape[1] == want:
+                    add_better(best_s, best_c, s, d["ids"][rows])
+                    continue
                 all_s = np.concatenate([best_s, s], axis=1)
                 all_c = np.concatenate([best_c, np.broadcast_to(d["ids"][rows], s.shape)], axis=1)
                 best_s, best_c = keep_best(all_s, all_c, min(want, all_s.shape[1]))
