@@ -79,3 +79,11 @@ def test_cleaning_matches_sql_on_odd_rows(spark, data_root):
     assert_same_rows(cleaning_report(raw).toPandas(), con.execute(CLEANING_REPORT_SQL).df())
     got = quarantine_rejected(raw).withColumn("reasons", F.col("reasons")).toPandas()
     assert_same_rows(got, con.execute(QUARANTINE_SQL).df())
+
+
+def test_a_rating_is_tested_once_to_keep_its_row(spark):
+    rows = raw_rows(spark, [("1", "ann", " 7.5 ", None, "10", "a"), ("2", "ann", "1e999", None, "10", "a"), ("3", "ann", "NaN", None, "10", "a")])
+    kept = clean_reviews(rows)
+    assert [r["rating"] for r in kept.collect()] == [7.5]
+    plan = kept._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert [line.count("RLIKE(trim(rating") for line in plan if "Filter" in line] == [1]
